@@ -43,3 +43,29 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers.
+
+    Zips the installed ``envpanel`` package once per session and adds it
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    conf_key = "envpanel.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="envpanel-pkg-")
+    archive = os.path.join(folder, "envpanel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.join("envpanel", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from envpanel.session import ship_package
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +23,7 @@ def spark():
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
     session.stop()
 
