@@ -38,7 +38,7 @@ def hhmm_timestamp(day: Column, hhmm_text: Column) -> Column:
 def first_iso_date(text: Column) -> Column:
     """The first ``YYYY-MM-DD`` found in ``text`` as a date, NULL if none."""
     found = F.regexp_extract(text, r"(\d{4}-\d{2}-\d{2})", 1)
-    return F.try_to_date(F.nullif(found, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(found, F.lit("")), "yyyy-MM-dd")
 
 
 def day_range(start: Column, stop: Column, step_days: int = 1) -> Column:

@@ -77,7 +77,7 @@ def short_date(raw: Column, pivot_year: int = 69, name: str = "date") -> Column:
     )
     value = F.when(
         (F.size(parts) == 3) & yy_text.rlike("^[0-9]{2}$"),
-        F.try_to_date(normal, F.lit("d-MMM-yyyy")),
+        F.try_to_date(normal, "d-MMM-yyyy"),
     )
     return F.coalesce(
         value,
