@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from envpanel.session import ship_package
+
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -107,11 +109,13 @@ def _t_q_udf(q: pd.Series, df: pd.Series) -> pd.Series:
 
 def t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided p-value of a t statistic; NULL when either input is NULL."""
+    ship_package()
     return F.when(t.isNotNull() & df.isNotNull() & (df > 0), _t_p_udf(t.cast("double"), df.cast("double")))
 
 
 def t_quantile(q: float, df: Column) -> Column:
     """Quantile ``q`` of Student's t with ``df`` degrees of freedom."""
+    ship_package()
     return F.when(df.isNotNull() & (df > 0), _t_q_udf(F.lit(float(q)), df.cast("double")))
 
 
@@ -133,4 +137,5 @@ def _sym3_condition(a11: pd.Series, a12: pd.Series, a13: pd.Series,
 
 def condition_number_3x3(a11, a12, a13, a22, a23, a33) -> Column:
     """Square root of the largest over the smallest eigenvalue of a symmetric 3x3 matrix."""
+    ship_package()
     return _sym3_condition(a11, a12, a13, a22, a23, a33)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from envpanel.operators import arma
+from envpanel.session import ship_package
 
 MIN_LENGTH = 12
 
@@ -69,6 +70,7 @@ def arima_fit(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
                        log_likelihood=float(llf), aic=-2 * llf + 2 * k, bic=-2 * llf + k * math.log(len(w)))
         return pd.DataFrame([row])
 
+    ship_package(df.sparkSession)
     return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(fit, schema)
 
 
@@ -97,6 +99,7 @@ def arima_forecast(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
             out.insert(0, k, pdf[k].iloc[0])
         return out[[f.name for f in schema.fields]]
 
+    ship_package(df.sparkSession)
     return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -131,6 +134,7 @@ def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, val
                 row.update(p=best[1], d=best[2], q=best[3], aic=float(best[4]))
         return pd.DataFrame([row])
 
+    ship_package(df.sparkSession)
     return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(select, schema)
 
 
@@ -173,4 +177,5 @@ def arima_backtest(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
                              "error": float(fc[h - 1]) - actual})
         return pd.DataFrame(rows, columns=cols)
 
+    ship_package(df.sparkSession)
     return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(run, schema)

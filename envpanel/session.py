@@ -45,7 +45,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable on executors' Python workers.
 
     Zips the installed ``envpanel`` package once per session and adds it
@@ -55,6 +55,9 @@ def ship_package(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
     conf_key = "envpanel.shipped"
     if spark.conf.get(conf_key, "false") == "true":
         return

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from envpanel.session import ship_package
+
 Fetcher = Callable[[str], bytes]
 
 
@@ -79,6 +81,7 @@ def fetch_urls(
             out["error"] = errors
             yield out
 
+    ship_package(manifest.sparkSession)
     spread = manifest.repartition(tasks) if tasks else manifest
     return spread.mapInPandas(run, schema)
 
