@@ -82,11 +82,11 @@ def t_two_sided_p_values(t, df) -> np.ndarray:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
-def t_quantiles(q, df, iterations: int = 200) -> np.ndarray:
+def t_quantiles(q, df, iterations: int = 64) -> np.ndarray:
     """The ``q`` quantile (q > 0.5) of Student's t, by bisection on the tail."""
     q, df = np.broadcast_arrays(np.asarray(q, dtype=float), np.asarray(df, dtype=float))
     target = 2.0 * (1.0 - q)
-    lo, hi = np.zeros(q.shape), np.full(q.shape, 1e4)
+    lo, hi = np.zeros(q.shape), np.full(q.shape, 1e3)
     for _ in range(iterations):
         mid = (lo + hi) / 2.0
         p = t_two_sided_p_values(mid, df)

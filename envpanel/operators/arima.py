@@ -38,6 +38,18 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
     return [df.schema[k] for k in keys]
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by the series keys into a fixed number of partitions.
+
+    The input rows are few but each group is costly to fit, so adaptive
+    execution must not coalesce the groups into a handful of tasks; an
+    explicit partition count keeps them spread, and the grouping that
+    follows reuses this partitioning instead of shuffling again.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 8)
+    return df.repartition(n, *[F.col(k) for k in keys])
+
+
 def _series(pdf: pd.DataFrame, time_col: str, value_col: str):
     pdf = pdf.sort_values(time_col)
     y = pd.to_numeric(pdf[value_col], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
@@ -71,7 +83,7 @@ def arima_fit(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
         return pd.DataFrame([row])
 
     ship_package(df.sparkSession)
-    return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(fit, schema)
+    return _spread(df.select(*keys, time_col, value_col), keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def arima_forecast(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
@@ -100,42 +112,51 @@ def arima_forecast(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
         return out[[f.name for f in schema.fields]]
 
     ship_package(df.sparkSession)
-    return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(run, schema)
+    return _spread(df.select(*keys, time_col, value_col), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
                           max_p: int = 2, max_d: int = 2, max_q: int = 2) -> DataFrame:
-    """Per series, the (p, d, q) with the lowest AIC; ties go to the simpler model."""
+    """Per series, the (p, d, q) with the lowest AIC; ties go to the smaller p + d + q, then p, then d.
+
+    Every candidate order of every series is its own ``applyInPandas``
+    group, so the fits run in parallel; the winner per series is then a
+    ``min_by`` over (aic, p + d + q, p, d).
+    """
     keys = list(keys)
+    orders = [(p, d, q) for d in range(max_d + 1) for p in range(max_p + 1) for q in range(max_q + 1)]
+    grid = F.array(*[F.struct(F.lit(p).alias("__p"), F.lit(d).alias("__d"), F.lit(q).alias("__q")) for p, d, q in orders])
+    rows = df.select(*keys, time_col, value_col, F.inline(grid))
     schema = StructType(_key_fields(df, keys) + [
         StructField("p", IntegerType()), StructField("d", IntegerType()), StructField("q", IntegerType()),
         StructField("aic", DoubleType()), StructField("status", StringType()),
     ])
 
-    def select(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, y = _series(pdf, time_col, value_col)
+        p, d, q = int(pdf["__p"].iloc[0]), int(pdf["__d"].iloc[0]), int(pdf["__q"].iloc[0])
         status = _status(y)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(p=None, d=None, q=None, aic=None, status=status)
+        aic = None
         if status == "ok":
-            best = None
-            for d in range(max_d + 1):
-                w = arma.difference(y, d)
-                for p in range(max_p + 1):
-                    for q in range(max_q + 1):
-                        _, _, _, llf = arma.fit_arma(w, p, q)
-                        if not math.isfinite(llf):
-                            continue
-                        aic = -2 * llf + 2 * (p + q + 1)
-                        rank = (round(aic, 9), p + d + q, p, d)
-                        if best is None or rank < best[0]:
-                            best = (rank, p, d, q, aic)
-            if best is not None:
-                row.update(p=best[1], d=best[2], q=best[3], aic=float(best[4]))
+            _, _, _, llf = arma.fit_arma(arma.difference(y, d), p, q)
+            if math.isfinite(llf):
+                aic = -2 * llf + 2 * (p + q + 1)
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(p=p, d=d, q=q, aic=aic, status=status)
         return pd.DataFrame([row])
 
     ship_package(df.sparkSession)
-    return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(select, schema)
+    order_keys = [*keys, "__p", "__d", "__q"]
+    fits = _spread(rows, order_keys).groupBy(*order_keys).applyInPandas(fit_one, schema)
+    rank = F.struct(F.round("aic", 9).alias("a"), (F.col("p") + F.col("d") + F.col("q")).alias("s"), "p", "d")
+    best = fits.groupBy(*keys).agg(
+        F.min_by(F.struct("p", "d", "q", "aic"), F.when(F.col("aic").isNotNull(), rank)).alias("__b"),
+        F.first("status").alias("status"),
+    )
+    return best.select(
+        *keys, F.col("__b.p").alias("p"), F.col("__b.d").alias("d"), F.col("__b.q").alias("q"),
+        F.col("__b.aic").alias("aic"), "status",
+    )
 
 
 def arima_backtest(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
@@ -178,4 +199,4 @@ def arima_backtest(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
         return pd.DataFrame(rows, columns=cols)
 
     ship_package(df.sparkSession)
-    return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(run, schema)
+    return _spread(df.select(*keys, time_col, value_col), keys).groupBy(*keys).applyInPandas(run, schema)

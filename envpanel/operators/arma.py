@@ -17,6 +17,9 @@ import math
 
 import numpy as np
 
+# Relative change of the state covariance below which the filter is taken as steady.
+STEADY_TOLERANCE = 1e-13
+
 
 def constrain(u: np.ndarray) -> np.ndarray:
     """Unconstrained values -> coefficients of a stationary AR polynomial."""
@@ -56,18 +59,26 @@ def filter_series(w, phi, theta):
     a = [0.0] * r
     ssum = 0.0
     logsum = 0.0
+    steady = False
+    F = K = None
+    logF = 0.0
     for y in w:
-        F = P[0][0]
-        if not F > 0:
-            return math.inf, math.inf, a
+        if not steady:
+            F = P[0][0]
+            if not F > 0:
+                return math.inf, math.inf, a
+            logF = math.log(F)
+            col = [P[i][0] for i in range(r)]
+            tcol = [phis[i] * col[0] + (col[i + 1] if i + 1 < r else 0.0) for i in range(r)]
+            K = [x / F for x in tcol]
         v = y - a[0]
         ssum += v * v / F
-        logsum += math.log(F)
-        col = [P[i][0] for i in range(r)]
-        tcol = [phis[i] * col[0] + (col[i + 1] if i + 1 < r else 0.0) for i in range(r)]
-        K = [x / F for x in tcol]
+        logsum += logF
         a = [phis[i] * a[0] + (a[i + 1] if i + 1 < r else 0.0) + K[i] * v for i in range(r)]
+        if steady:
+            continue
         newP = [[0.0] * r for _ in range(r)]
+        change = 0.0
         for i in range(r):
             for j in range(i, r):
                 val = phis[i] * phis[j] * P[0][0]
@@ -80,7 +91,15 @@ def filter_series(w, phi, theta):
                 val += Rl[i] * Rl[j] - K[i] * K[j] * F
                 newP[i][j] = val
                 newP[j][i] = val
+                change = max(change, abs(val - P[i][j]))
         P = newP
+        if change <= STEADY_TOLERANCE * P[0][0]:
+            steady = True
+            F = P[0][0]
+            logF = math.log(F)
+            col = [P[i][0] for i in range(r)]
+            tcol = [phis[i] * col[0] + (col[i + 1] if i + 1 < r else 0.0) for i in range(r)]
+            K = [x / F for x in tcol]
     return ssum, logsum, a
 
 

@@ -4,39 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envpanel.functions.calendar import day_range, week_ending_monday
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+from envpanel.functions.calendar import week_ending_monday
 
 
 def densify(df: DataFrame, keys: Sequence[str], time_col: str, step_days: int = 1) -> DataFrame:
     """Insert the missing periods between each series' first and last date.
 
     Inserted rows carry the keys and the date; every other column is NULL.
-    The calendar comes from a per-key min/max aggregate, so only one row per
-    series reaches the explode.  NULL keys form their own series.
+    Each row looks at the next date of its series (``lead`` over a window
+    partitioned by the keys) and emits the periods in between, so filling
+    gaps costs one exchange on the keys and no join.  Dates of a series must
+    lie on its ``step_days`` grid.  NULL keys form their own series.
     """
-    bounds = df.groupBy(*keys).agg(F.min(time_col).alias("__lo"), F.max(time_col).alias("__hi"))
-    cal = bounds.select(
-        *keys, F.explode(day_range(F.col("__lo"), F.col("__hi"), step_days)).alias(time_col)
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(time_col)
+    t = F.col(time_col)
+    df = df.withColumn("__next", F.lead(t).over(w))
+    nxt = F.col("__next")
+    step = F.expr(f"interval {step_days} day")
+    gaps = F.when(
+        nxt.isNotNull() & (F.date_add(t, step_days) < nxt),
+        F.sequence(F.date_add(t, step_days), F.date_sub(nxt, step_days), step),
+    ).otherwise(F.array().cast("array<date>"))
+    slots = F.concat(
+        F.array(F.struct(t.alias("__t"), F.lit(True).alias("__own"))),
+        F.transform(gaps, lambda g: F.struct(g.alias("__t"), F.lit(False).alias("__own"))),
+    )
+    values = [c for c in df.columns if c not in keys and c != time_col and c != "__next"]
+    expanded = df.select(*keys, *values, F.inline(slots))
+    return expanded.select(
+        *keys, F.col("__t").alias(time_col),
+        *[F.when(F.col("__own"), F.col(c)).alias(c) for c in values],
     )
-    cols = [*keys, time_col]
-    renamed = df.select(*[F.col(c).alias(f"__v_{c}") if c in cols else F.col(c) for c in df.columns])
-    cond = None
-    for c in cols:
-        e = cal[c].eqNullSafe(renamed[f"__v_{c}"])
-        cond = e if cond is None else cond & e
-    joined = cal.join(renamed, cond, "left")
-    return joined.select(*[cal[c] for c in cols], *[F.col(c) for c in df.columns if c not in cols])
 
 
 def first_non_null(value: str, order: str) -> Column:
