@@ -65,7 +65,7 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def build_polygon_index(features: DataFrame, fid: str, cell_size: float = 0.1) -> tuple[DataFrame, DataFrame]:
+def build_polygon_index(features: DataFrame, fid: str, cell_size: float = 0.05) -> tuple[DataFrame, DataFrame]:
     """The cell index ``(cell_x, cell_y, fid)`` and edge bands ``(fid, band, edges)``."""
     rg = rings(features, [fid])
     exterior = rg.where(F.col("ring_no") == 0)
@@ -99,43 +99,58 @@ def contains(edges: Column, x: Column, y: Column) -> Column:
     def cross(e):
         return (e["x2"] - e["x1"]) * (y - e["y1"]) - (x - e["x1"]) * (e["y2"] - e["y1"])
 
-    def on_edge(e):
-        return (
-            (cross(e) == 0)
+    def step(acc, e):
+        c = cross(e)
+        on = (
+            (c == 0)
             & (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
             & (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"]))
         )
+        flip = ((e["y1"] <= y) & (e["y2"] > y) & (c > 0)) | ((e["y2"] <= y) & (e["y1"] > y) & (c < 0))
+        return F.when(on, F.lit(2)).when(acc == 2, acc).when(flip, F.lit(1) - acc).otherwise(acc)
 
-    def crosses(e):
-        up = (e["y1"] <= y) & (e["y2"] > y) & (cross(e) > 0)
-        down = (e["y2"] <= y) & (e["y1"] > y) & (cross(e) < 0)
-        return F.when(up | down, F.lit(1)).otherwise(F.lit(0))
+    # One pass over the edges: 0 outside, 1 inside, 2 on an edge (final).
+    state = F.aggregate(edges, F.lit(0), step)
+    return state > 0
 
-    hits = F.aggregate(edges, F.lit(0), lambda acc, e: acc + crosses(e))
-    return F.exists(edges, on_edge) | (hits % 2 == 1)
+
+def build_cell_index(features: DataFrame, fid: str, cell_size: float = 0.05) -> DataFrame:
+    """One row per (cell_x, cell_y, feature): the edges a ray from inside the cell can meet.
+
+    A ray cast towards +x from a point in the cell only meets edges of the
+    cell's band whose right end is not left of the cell, so each cell keeps
+    just those.
+    """
+    cells, bands = build_polygon_index(features, fid, cell_size)
+    joined = cells.join(bands, (cells[fid] == bands[fid]) & (cells["cell_y"] == bands["band"])).select(
+        cells[fid].alias(fid), "cell_x", "cell_y", "edges"
+    )
+    left = F.col("cell_x").cast("double") * F.lit(cell_size)
+    return joined.select(
+        fid, "cell_x", "cell_y",
+        F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= left - F.lit(cell_size * 1e-9)).alias("edges"),
+    )
 
 
 def points_in_polygons(
     points: DataFrame, x_col: str, y_col: str, features: DataFrame, fid: str,
-    feature_columns: Sequence[str] = (), cell_size: float = 0.1,
+    feature_columns: Sequence[str] = (), cell_size: float = 0.05,
 ) -> DataFrame:
     """Every (point row, containing feature) pair; points in no feature drop out.
 
     Points with a NULL coordinate never match.  A point on an edge shared by
     two features matches both.  ``feature_columns`` are copied from the
-    feature onto each match.
+    feature onto each match.  The points are never shuffled when the cell
+    index is broadcast; otherwise both sides are hash-partitioned by cell.
     """
-    cells, bands = build_polygon_index(features.select(fid, "geometry"), fid, cell_size)
+    index = build_cell_index(features.select(fid, "geometry"), fid, cell_size)
+    if feature_columns:
+        index = index.join(features.select(fid, *feature_columns), fid)
     x, y = F.col(x_col), F.col(y_col)
     located = points.where(x.isNotNull() & y.isNotNull()).withColumn(
         "__cx", _cell(x, cell_size)
     ).withColumn("__cy", _cell(y, cell_size))
     cand = located.join(
-        cells.withColumnRenamed("cell_x", "__cx").withColumnRenamed("cell_y", "__cy"), ["__cx", "__cy"]
+        index.withColumnRenamed("cell_x", "__cx").withColumnRenamed("cell_y", "__cy"), ["__cx", "__cy"]
     )
-    with_edges = cand.join(bands.withColumnRenamed("band", "__cy"), [fid, "__cy"])
-    matched = with_edges.where(contains(F.col("edges"), x, y)).drop("edges", "__cx", "__cy")
-    if feature_columns:
-        extra = features.select(fid, *feature_columns)
-        matched = matched.join(extra, fid)
-    return matched
+    return cand.where(contains(F.col("edges"), x, y)).drop("edges", "__cx", "__cy")
