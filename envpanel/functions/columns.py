@@ -83,3 +83,8 @@ def short_date(raw: Column, pivot_year: int = 69, name: str = "date") -> Column:
         value,
         F.when(raw.isNotNull(), _fail(f"{name}: not a d-Mon-yy date: ", raw)).cast("date"),
     )
+
+
+def series_label(name: Column, suffix: str = "_cases") -> Column:
+    """A series name without its ``_cases`` suffix, for titles and legends."""
+    return F.regexp_replace(name, f"{suffix}$", "")

@@ -12,6 +12,7 @@ from envpanel.operators.tables import require
 from envpanel.operators.timeseries import densify
 from envpanel.plans import fire
 from envpanel.session import read_table
+from envpanel.sources.profiles import publish_view
 
 POLLUTANTS = ["pm25", "pm10", "o3", "no2", "so2", "co"]
 # The station that serves the study province.
@@ -29,8 +30,7 @@ def build_air_quality_clean(raw: DataFrame) -> DataFrame:
 def air_quality_clean(spark: SparkSession, base: str) -> DataFrame:
     """Typed daily pollutant readings per station, published as ``air_quality_clean``."""
     df = build_air_quality_clean(read_table(spark, base, "air_quality_daily"))
-    df.createOrReplaceTempView("air_quality_clean")
-    return df
+    return publish_view(df, "air_quality_clean")
 
 
 def air_quality_station_coverage(spark: SparkSession, base: str) -> DataFrame:

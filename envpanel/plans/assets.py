@@ -19,7 +19,7 @@ from envpanel.plans.feeds import land_fire_raw
 from envpanel.plans.fire import build_fire_clean
 from envpanel.session import read_table, scratch_path, write_and_read
 from envpanel.sources.csv_landing import land_csv
-from envpanel.sources.profiles import forced_count, preview, profile
+from envpanel.sources.profiles import forced_count, preview, profile, publish_view
 
 # Tables of the workload, in the order they are profiled.
 WORKLOAD_TABLES = [
@@ -59,8 +59,7 @@ def refresh_assets(spark: SparkSession, deliveries: dict[str, str], feed_files:
         ("fire_clean", build_fire_clean(fire_raw)),
     ]
     for name, df in views:
-        df.createOrReplaceTempView(name)
-        counts.append((name, forced_count(df)))
+        counts.append((name, forced_count(publish_view(df, name))))
     return spark.createDataFrame(counts, "asset string, row_count bigint")
 
 

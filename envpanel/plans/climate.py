@@ -20,6 +20,7 @@ from envpanel.functions.columns import strict_date, strict_float, whole_number,
 from envpanel.operators.tables import dimension_join, null_safe_left_join, pivot_checked
 from envpanel.operators.timeseries import densify, first_non_null
 from envpanel.session import read_table, scratch_path, write_and_read
+from envpanel.sources.profiles import publish_view
 
 # Location levels in the order the clean views list them.
 LOCATION_COLUMNS = [
@@ -211,32 +212,28 @@ def climate_located(spark: SparkSession, base: str) -> DataFrame:
     """Raw climate rows with locations attached, published as ``climate_located_view``."""
     c, a = _inputs(spark, base, "climate_daily", "admin_areas")
     df = build_climate_located(c, a)
-    df.createOrReplaceTempView("climate_located_view")
-    return df
+    return publish_view(df, "climate_located_view")
 
 
 def climate_clean(spark: SparkSession, base: str) -> DataFrame:
     """Typed daily climate with locations, published as ``climate_clean``."""
     c, a = _inputs(spark, base, "climate_daily", "admin_areas")
     df = build_climate_clean(c, a)
-    df.createOrReplaceTempView("climate_clean")
-    return df
+    return publish_view(df, "climate_clean")
 
 
 def disease_located(spark: SparkSession, base: str) -> DataFrame:
     """Raw disease rows with locations, published as ``disease_located_view``."""
     d, a = _inputs(spark, base, "disease_weekly", "admin_areas")
     df = build_disease_located(d, a)
-    df.createOrReplaceTempView("disease_located_view")
-    return df
+    return publish_view(df, "disease_located_view")
 
 
 def disease_clean(spark: SparkSession, base: str) -> DataFrame:
     """Typed weekly case totals with locations, published as ``disease_clean``."""
     d, a = _inputs(spark, base, "disease_weekly", "admin_areas")
     df = build_disease_clean(d, a)
-    df.createOrReplaceTempView("disease_clean")
-    return df
+    return publish_view(df, "disease_clean")
 
 
 def daily_city_climate(spark: SparkSession, base: str) -> DataFrame:

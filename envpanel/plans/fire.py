@@ -11,6 +11,7 @@ from envpanel.functions.calendar import day_range, first_iso_date, hhmm_timestam
 from envpanel.functions.columns import strict_float
 from envpanel.operators.spatial import points_in_polygons, rings
 from envpanel.session import read_table
+from envpanel.sources.profiles import publish_view
 
 # The fifteen detection columns of a feed file, in header order.
 DETECTION_COLUMNS = [
@@ -82,8 +83,7 @@ def build_daily_province_hotspots(hotspots: DataFrame) -> DataFrame:
 def fire_clean(spark: SparkSession, base: str) -> DataFrame:
     """Typed fire detections from the landed raw table, published as ``fire_clean``."""
     df = build_fire_clean(read_table(spark, base, "fire_detections_raw"))
-    df.createOrReplaceTempView("fire_clean")
-    return df
+    return publish_view(df, "fire_clean")
 
 
 def fire_points(spark: SparkSession, base: str) -> DataFrame:

@@ -46,3 +46,32 @@ def forced_count(df: DataFrame) -> int:
         return df.count()
     row = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])).alias("h")).first()
     return int(row["n"])
+
+
+_RECORDED: dict = {}
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as the temp view ``name`` with a row count and a preview.
+
+    The row count is an ``observe`` metric, filled in as a side effect when
+    the returned DataFrame is next fully evaluated, so recording it costs no
+    extra pass; ``recorded_row_count(name)`` reads it afterwards.  A lazy
+    ten-row preview with dates as text is published as ``<name>_preview``.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("row_count"))
+    observed.createOrReplaceTempView(name)
+    preview(df).createOrReplaceTempView(f"{name}_preview")
+    _RECORDED[name] = obs
+    return observed
+
+
+def recorded_row_count(name: str) -> int | None:
+    """Row count observed the last time the published view ``name`` was evaluated."""
+    obs = _RECORDED.get(name)
+    if obs is None:
+        return None
+    return obs.get.get("row_count")

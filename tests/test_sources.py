@@ -127,3 +127,14 @@ def test_fetch_keeps_secret_out_of_results(spark, monkeypatch):
     manifest = spark.createDataFrame([("file:///nonexistent/{key}/x.csv",)], "url string")
     row = fetch_urls(manifest, secret_env="ENVPANEL_TEST_KEY").collect()[0]
     assert row.status == "error" and "not-a-real-key-123" not in (row.error or "") and "{key}" in row.url
+
+
+def test_published_view_records_count_and_preview(spark, small):
+    from envpanel.plans import climate
+    from envpanel.sources.profiles import recorded_row_count
+
+    df = climate.climate_clean(spark, small)
+    n = len(df.collect())
+    assert recorded_row_count("climate_clean") == n
+    prev = spark.table("climate_clean_preview").collect()
+    assert len(prev) == 10 and isinstance(prev[0].date, str)
