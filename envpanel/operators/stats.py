@@ -186,9 +186,10 @@ def ols_terms(solved: DataFrame, keys: Sequence[str], x1: str, x2: str,
     long = long.withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df_resid")))
     if with_interval:
         crit = t_quantile(0.975, F.when(F.col("ok"), F.col("df_resid")))
-        long = long.withColumn("__crit", crit)
-        long = long.withColumn("ci_low", F.col("estimate") - F.col("__crit") * F.col("std_error"))
-        long = long.withColumn("ci_high", F.col("estimate") + F.col("__crit") * F.col("std_error"))
+        half = F.col("__crit") * F.col("std_error")
+        long = long.withColumn("__crit", crit).select(
+            "*", (F.col("estimate") - half).alias("ci_low"), (F.col("estimate") + half).alias("ci_high")
+        )
     return long
 
 

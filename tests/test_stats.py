@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from envpanel.functions.distributions import t_quantiles, t_two_sided_p_values
+from envpanel.functions.distributions import condition_number_3x3, t_quantile, t_two_sided_p
+from tests.reference_distributions import t_quantiles, t_two_sided_p_values
 from envpanel.operators.decompose import seasonal_decompose
 from envpanel.operators.stats import (
     correlation_matrix, correlation_of_columns, grouped_describe, lagged_correlation,
@@ -127,3 +128,24 @@ def test_lagged_correlation_counts(spark):
     rows = {r.lag: r for r in lagged_correlation(df, ["k"], "t", "x", "y", 3).collect()}
     assert [rows[k].n for k in range(4)] == [30, 29, 28, 27]
     assert rows[1].r == pytest.approx(1.0)
+
+
+def test_native_t_matches_reference(spark):
+    rows = [(t, df) for t in [0.0, 0.3, 1.0, 2.0, 3.149, -2.0, 8.0, 40.0] for df in [1.0, 3.0, 10.0, 264.0, 5000.0]]
+    sdf = spark.createDataFrame(rows, "t double, df double")
+    got = sdf.select("t", "df", t_two_sided_p(F.col("t"), F.col("df")).alias("p"),
+                     t_quantile(0.975, F.col("df")).alias("q")).collect()
+    for r in got:
+        assert r.p == pytest.approx(float(t_two_sided_p_values(r.t, r.df)), rel=1e-9, abs=1e-300)
+        assert r.q == pytest.approx(float(t_quantiles(0.975, r.df)), rel=1e-9)
+
+
+def test_native_condition_number_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    X = np.column_stack([np.ones(200), rng.normal(25, 2, 200), rng.gamma(2, 20, 200)])
+    A = X.T @ X
+    df = spark.createDataFrame([tuple(float(v) for v in (A[0, 0], A[0, 1], A[0, 2], A[1, 1], A[1, 2], A[2, 2]))],
+                               "a11 double, a12 double, a13 double, a22 double, a23 double, a33 double")
+    got = df.select(condition_number_3x3(*[F.col(c) for c in df.columns]).alias("c")).first().c
+    ev = np.linalg.eigvalsh(A)
+    assert got == pytest.approx(math.sqrt(ev[-1] / ev[0]), rel=1e-8)
