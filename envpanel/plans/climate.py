@@ -103,18 +103,19 @@ def _study_rows(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def _daily_city_means(
+def daily_city_means(
     climate: DataFrame, areas: DataFrame, measures: list[str], start: dt.date, end: dt.date
 ) -> DataFrame:
     """Per city and present day, the mean of each measure over the day's distinct area rows.
 
-    Rows are hash-partitioned once by (city, day); the distinct step and the
-    daily aggregate both reuse that partitioning, so the raw rows cross the
-    network once.  A hot city spreads over its days.
+    The distinct step removes copies within each input partition before its
+    shuffle, so even a row delivered millions of times crosses the network
+    only once per partition; the daily mean then combines partially before
+    its own, much smaller, shuffle.
     """
     clean = _study_rows(build_climate_clean(climate, areas), start, end)
     rows = clean.select("date", "adm3_en", "adm3_pcode", "adm4_en", "adm4_pcode", *measures)
-    distinct = rows.repartition(F.col("adm3_pcode"), F.col("date")).distinct()
+    distinct = rows.distinct()
     return distinct.groupBy("adm3_pcode", "date").agg(
         F.min("adm3_en").alias("adm3_en"),
         *[F.avg(F.col(m).cast("double")).alias(m) for m in measures],
@@ -125,7 +126,7 @@ def _daily_city(
     climate: DataFrame, areas: DataFrame, measures: list[str], start: dt.date, end: dt.date
 ) -> DataFrame:
     """Daily city means with the missing days between a city's first and last day inserted."""
-    daily = _daily_city_means(climate, areas, measures, start, end)
+    daily = daily_city_means(climate, areas, measures, start, end)
     return densify(daily, ["adm3_pcode"], "date", 1).select("adm3_pcode", "date", "adm3_en", *measures)
 
 
@@ -161,7 +162,7 @@ def build_weekly_city_climate(
     end: dt.date = STUDY_END, dropped: dt.date = DROPPED_WEEK,
 ) -> DataFrame:
     """Per city and week ending Monday: mean daily tave, summed daily pr."""
-    daily = _daily_city_means(climate, areas, ["tave", "pr"], start, end)
+    daily = daily_city_means(climate, areas, ["tave", "pr"], start, end)
     return _weekly_city(daily, ["tave", "pr"], {"pr"}, dropped)
 
 
@@ -170,7 +171,7 @@ def build_weekly_city_climate_all_measures(
     end: dt.date = STUDY_END, dropped: dt.date = DROPPED_WEEK,
 ) -> DataFrame:
     """All nine measures per city and week; rainfall summed, the rest averaged."""
-    daily = _daily_city_means(climate, areas, CLIMATE_MEASURES, start, end)
+    daily = daily_city_means(climate, areas, CLIMATE_MEASURES, start, end)
     weekly = _weekly_city(daily, CLIMATE_MEASURES, {"pr"}, dropped)
     return weekly.select("adm3_pcode", "date", *CLIMATE_MEASURES)
 
@@ -187,7 +188,7 @@ def build_weekly_disease_wide(
     clean = build_disease_clean(disease, cities)
     rows = _study_rows(clean, start, end).select(
         "date", "adm3_en", "adm3_pcode", "disease_common_name", "case_total"
-    ).repartition(F.col("date"), F.col("adm3_pcode")).distinct()
+    ).distinct()
     return pivot_checked(
         rows, ["date", "adm3_en", "adm3_pcode"], "disease_common_name", "case_total",
         DISEASE_COLUMNS, "int",

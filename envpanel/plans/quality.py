@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.functions.columns import whole_number
-from envpanel.plans.climate import CLIMATE_MEASURES, build_daily_city_climate
+from envpanel.plans.climate import CLIMATE_MEASURES, STUDY_END, STUDY_START, daily_city_means
 from envpanel.session import read_table
 
 CLIMATE_VALUE_COLUMNS = ["date", "adm4_pcode", *CLIMATE_MEASURES]
@@ -79,7 +79,10 @@ def disease_pivot_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_city_climate_quartiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of daily city mean temperature; rank error within n / accuracy."""
-    daily = build_daily_city_climate(read_table(spark, base, "climate_daily"), read_table(spark, base, "admin_areas"))
+    daily = daily_city_means(
+        read_table(spark, base, "climate_daily"), read_table(spark, base, "admin_areas"), ["tave"],
+        STUDY_START, STUDY_END,
+    )
     rows = daily.where(F.col("tave").isNotNull())
     out = rows.groupBy("adm3_pcode").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("tave", [0.25, 0.5, 0.75], accuracy).alias("__q")
