@@ -4,11 +4,12 @@ New feed files are read as a file stream and handled in ``foreachBatch``.
 Each micro-batch writes three things, all keyed so that replaying a batch
 after a failure rewrites the same partitions instead of adding rows:
 
-* ``rows``: the parsed detection lines of every file in the batch,
-  partitioned by a file id derived from the path;
+* ``rows``: the parsed detection lines of every file in the batch, each
+  tagged with a file id derived from the path;
 * ``counts``: per file, detections and fire power per country and day;
-* ``fetch_log``: one row per file with its partition key and fetch time,
-  partitioned by batch id.
+* ``fetch_log``: one row per file with its partition key and fetch time;
+
+each partitioned by batch id.
 
 The current file of each (product, country, day) partition is the newest
 entry of the fetch log (ties broken by path); undated files are each their
@@ -44,26 +45,36 @@ def _partition_key(files: DataFrame) -> DataFrame:
 
 
 def process_batch(files: DataFrame, batch_id: int, target: str) -> None:
-    """Land one micro-batch of feed files under ``target`` (idempotent per batch id)."""
-    keyed = _partition_key(files).persist()
+    """Land one micro-batch of feed files under ``target`` (idempotent per batch id).
+
+    Files are spread over tasks by path before decoding.  Each output is
+    written to the ``batch_id`` partition with dynamic overwrite, so a batch
+    replayed after a failure replaces exactly what its first attempt wrote.
+    """
+    spark = files.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, 1)
+    keyed = _partition_key(files).repartition(n, F.col("path")).persist()
     try:
         status = file_status(keyed).select("path", "status", "n_rows")
         log = keyed.select("part_key", "path", "file_id", "modified_at").join(status, "path")
-        (log.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{target}/fetch_log"))
+        _write_batch(log, batch_id, f"{target}/fetch_log")
         rows = parse_detections(keyed).withColumn("file_id", _file_id(F.col("source_file")))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{target}/rows"))
+        _write_batch(rows, batch_id, f"{target}/rows")
+        written = spark.read.parquet(f"{target}/rows").where(F.col("batch_id") == batch_id)
         day = F.col("acq_date").try_cast("date")
-        counts = rows.where(day.isNotNull()).groupBy("file_id", "country_id", day.alias("acq_date")).agg(
+        counts = written.where(day.isNotNull()).groupBy("file_id", "country_id", day.alias("acq_date")).agg(
             F.count(F.lit(1)).alias("n_detections"), F.sum(F.col("frp").try_cast("double")).alias("frp_sum"),
         )
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{target}/counts"))
+        _write_batch(counts, batch_id, f"{target}/counts")
     finally:
         keyed.unpersist()
 
 
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def start_feed_ingest(
     spark: SparkSession, incoming: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
