@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the climate and disease jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the climate and disease jobs return.
 
 Each constant reads the raw tables under their own names and is used by the
 tests to check the Spark jobs row for row.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fire and air-quality jobs."""
+"""Expected-result SQL (DuckDB dialect) for the fire and air-quality jobs."""
 
 _T = "TRY_CAST(acq_time AS INTEGER)"
 _TS = (f"CASE WHEN {_T} IS NULL OR {_T} < 0 OR {_T} // 100 > 23 OR {_T} % 100 > 59 THEN NULL "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality jobs."""
 
 _VALUES = "date, adm4_pcode, tave, tmin, tmax, heat_index, pr, wind_speed, rh, solar_rad, uv_rad"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV landings: the delivered cells, empty text as NULL."""
+"""Expected-result SQL (DuckDB dialect) for the CSV landings: the delivered cells, empty text as NULL."""
 
 
 def _text_columns(table: str, columns: list[str]) -> str:

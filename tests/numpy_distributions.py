@@ -1,4 +1,4 @@
-"""NumPy reference for Student's t tails: incomplete beta by Lentz's continued fraction."""
+"""NumPy version of Student's t tails: incomplete beta by Lentz's continued fraction."""
 
 import math
 

@@ -18,6 +18,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, small, name, sql):
+def test_matches_expected_sql(spark, small, name, sql):
     df = getattr(climate, name)(spark, small)
     assert_same(df, small, sql, digits=4)

@@ -25,12 +25,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql):
+def test_matches_expected_sql(spark, small, job, sql):
     assert_same(job(spark, small), small, sql, digits=4)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql, digits=4)
 
 

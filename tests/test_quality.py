@@ -13,7 +13,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), base, sql)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from envpanel.functions.distributions import condition_number_3x3, t_quantile, t_two_sided_p
-from tests.reference_distributions import t_quantiles, t_two_sided_p_values
+from tests.numpy_distributions import t_quantiles, t_two_sided_p_values
 from envpanel.operators.decompose import seasonal_decompose
 from envpanel.operators.stats import (
     correlation_matrix, correlation_of_columns, grouped_describe, lagged_correlation,
@@ -130,7 +130,7 @@ def test_lagged_correlation_counts(spark):
     assert rows[1].r == pytest.approx(1.0)
 
 
-def test_native_t_matches_reference(spark):
+def test_native_t_matches_numpy(spark):
     rows = [(t, df) for t in [0.0, 0.3, 1.0, 2.0, 3.149, -2.0, 8.0, 40.0] for df in [1.0, 3.0, 10.0, 264.0, 5000.0]]
     sdf = spark.createDataFrame(rows, "t double, df double")
     got = sdf.select("t", "df", t_two_sided_p(F.col("t"), F.col("df")).alias("p"),
