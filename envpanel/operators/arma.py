@@ -49,7 +49,66 @@ def filter_series(w, phi, theta):
     """Kalman filter of w under ARMA(phi, theta), unit innovation variance.
 
     Returns (sum of v^2/F, sum of log F, predicted state after the last value).
+    Models with at most three states (p <= 3, q <= 2) use an unrolled
+    recursion on plain floats; larger ones the general loop.
     """
+    p, q = len(phi), len(theta)
+    if p <= 3 and q <= 2:
+        return _filter_three(w, phi, theta)
+    return _filter_general(w, phi, theta)
+
+
+def _filter_three(w, phi, theta):
+    """The Kalman recursion written out for a three-state companion form."""
+    f = [float(phi[i]) if i < len(phi) else 0.0 for i in range(3)]
+    t = [float(theta[i]) if i < len(theta) else 0.0 for i in range(2)]
+    P0, _ = _stationary_cov(np.array(f), np.array(t), 3)
+    f0, f1, f2 = f
+    r1, r2 = t
+    p00, p01, p02 = float(P0[0, 0]), float(P0[0, 1]), float(P0[0, 2])
+    p11, p12, p22 = float(P0[1, 1]), float(P0[1, 2]), float(P0[2, 2])
+    a0 = a1 = a2 = 0.0
+    ssum = 0.0
+    logsum = 0.0
+    steady = False
+    F = logF = k0 = k1 = k2 = 0.0
+    log = math.log
+    for y in w:
+        if not steady:
+            F = p00
+            if not F > 0:
+                return math.inf, math.inf, [a0, a1, a2]
+            logF = log(F)
+            c0 = f0 * p00 + p01
+            c1 = f1 * p00 + p02
+            c2 = f2 * p00
+            k0, k1, k2 = c0 / F, c1 / F, c2 / F
+        v = y - a0
+        ssum += v * v / F
+        logsum += logF
+        a0, a1, a2 = f0 * a0 + a1 + k0 * v, f1 * a0 + a2 + k1 * v, f2 * a0 + k2 * v
+        if steady:
+            continue
+        n00 = f0 * f0 * p00 + 2.0 * f0 * p01 + p11 + 1.0 - c0 * c0 / F
+        n01 = f0 * f1 * p00 + f0 * p02 + f1 * p01 + p12 + r1 - c0 * c1 / F
+        n02 = f0 * f2 * p00 + f2 * p01 + r2 - c0 * c2 / F
+        n11 = f1 * f1 * p00 + 2.0 * f1 * p02 + p22 + r1 * r1 - c1 * c1 / F
+        n12 = f1 * f2 * p00 + f2 * p02 + r1 * r2 - c1 * c2 / F
+        n22 = f2 * f2 * p00 + r2 * r2 - c2 * c2 / F
+        change = max(abs(n00 - p00), abs(n01 - p01), abs(n02 - p02), abs(n11 - p11), abs(n12 - p12), abs(n22 - p22))
+        p00, p01, p02, p11, p12, p22 = n00, n01, n02, n11, n12, n22
+        if change <= STEADY_TOLERANCE * p00:
+            steady = True
+            F = p00
+            logF = log(F)
+            c0 = f0 * p00 + p01
+            c1 = f1 * p00 + p02
+            c2 = f2 * p00
+            k0, k1, k2 = c0 / F, c1 / F, c2 / F
+    return ssum, logsum, [a0, a1, a2]
+
+
+def _filter_general(w, phi, theta):
     p, q = len(phi), len(theta)
     r = max(p, q + 1)
     phis = [float(phi[i]) if i < p else 0.0 for i in range(r)]
