@@ -93,3 +93,15 @@ def hotspot_air_quality_correlation(spark: SparkSession, base: str, max_lag: int
     daily = hotspots_vs_air_quality(spark, base).withColumn("__series", F.lit(0))
     out = lagged_correlation(daily, ["__series"], "date", "count_hotspots", "pm25", max_lag)
     return out.select(F.col("lag").cast("int").alias("lag"), "r", "n")
+
+
+def station_monthly_pm25(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and calendar month: rows, days with PM2.5, mean and maximum PM2.5."""
+    clean = build_air_quality_clean(read_table(spark, base, "air_quality_daily"))
+    month = F.trunc("date", "month")
+    return clean.groupBy("station", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.when(F.col("pm25").isNotNull(), F.col("date"))).alias("pm25_days"),
+        F.avg(F.col("pm25").cast("double")).alias("mean_pm25"),
+        F.max(F.col("pm25").cast("double")).alias("max_pm25"),
+    )

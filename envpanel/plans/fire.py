@@ -205,3 +205,18 @@ def approx_distinct_fire_cells(spark: SparkSession, base: str, cell_deg: float =
         F.count(F.lit(1)).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(cell, lg_k)).alias("approx_cells"),
     )
+
+
+def province_weekly_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Per province and week (starting Monday): daytime hotspots and fire power, whole archive.
+
+    Only weeks with at least one hotspot in the province are listed.
+    """
+    pts = build_fire_points(read_table(spark, base, "fire_detections_raw")).where(F.col("acq_datetime").isNotNull())
+    feats = read_table(spark, base, "province_boundaries").select("shape_id", "shape_name", "geometry")
+    matched = points_in_polygons(pts, "lon", "lat", feats, "shape_id", feature_columns=["shape_name"])
+    week = week_starting_monday(F.to_date("acq_datetime"))
+    return matched.groupBy("shape_id", "shape_name", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("count_hotspots"),
+        F.coalesce(F.sum(F.col("frp").cast("double")), F.lit(0.0)).alias("frp_sum"),
+    )

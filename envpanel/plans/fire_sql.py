@@ -94,3 +94,11 @@ SELECT s.station, first_date, last_date, n_days,
        pm25_missing_days, CAST(repeated_rows AS BIGINT) AS repeated_rows
 FROM s JOIN rep ON s.station = rep.station
 """
+
+STATION_MONTHLY_PM25_SQL = f"""
+WITH c AS ({AIR_QUALITY_CLEAN_SQL})
+SELECT station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN pm25 IS NOT NULL THEN date END) AS pm25_days,
+       avg(CAST(pm25 AS DOUBLE)) AS mean_pm25, max(CAST(pm25 AS DOUBLE)) AS max_pm25
+FROM c GROUP BY station, CAST(date_trunc('month', date) AS DATE)
+"""

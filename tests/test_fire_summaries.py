@@ -91,3 +91,24 @@ def test_hotspot_correlation_lags(spark, small):
         assert got[lag].n == len(a)
         if np.std(a) > 0 and np.std(b) > 0:
             assert got[lag].r == pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-9)
+
+
+def test_province_weekly_hotspots_roll_up_daily(spark, small):
+    daily = fire.all_province_daily_hotspots(spark, small).collect()
+    want = Counter()
+    power = defaultdict(float)
+    for r in daily:
+        if r.count_hotspots:
+            wk = r.date - dt.timedelta(days=r.date.weekday())
+            want[(r.shape_id, wk)] += r.count_hotspots
+            power[(r.shape_id, wk)] += r.frp_sum
+    got = {(r.shape_id, r.week_start): r for r in fire.province_weekly_hotspots(spark, small).collect()}
+    assert {k: v.count_hotspots for k, v in got.items()} == dict(want)
+    for k, v in got.items():
+        assert v.frp_sum == pytest.approx(power[k], rel=1e-9, abs=1e-9)
+
+
+def test_station_monthly_pm25_matches_sql(spark, odd):
+    from envpanel.plans import fire_sql
+    from tests.oracle import assert_same
+    assert_same(air_quality.station_monthly_pm25(spark, odd), odd, fire_sql.STATION_MONTHLY_PM25_SQL)
