@@ -60,7 +60,7 @@ def build_hotspots_vs_air_quality(raw_fire: DataFrame, boundaries: DataFrame, ra
         & (F.col("date") < F.lit(fire.STUDY_END))
     )
     pm = air.select("date", "pm25").distinct().groupBy("date").agg(
-        F.count(F.lit(1)).alias("__n"), F.max("pm25").alias("pm25")
+        F.count_distinct("pm25").alias("__n"), F.max("pm25").alias("pm25")
     )
     pm = require(pm, F.col("__n") > 1, "a day has conflicting pm25 values").drop("__n")
     both = counts.select("date", "count_hotspots").join(pm, "date", "full")

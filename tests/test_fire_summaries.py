@@ -112,3 +112,22 @@ def test_station_monthly_pm25_matches_sql(spark, odd):
     from envpanel.plans import fire_sql
     from tests.oracle import assert_same
     assert_same(air_quality.station_monthly_pm25(spark, odd), odd, fire_sql.STATION_MONTHLY_PM25_SQL)
+
+
+def test_conflicting_pm25_fails(spark):
+    from envpanel.plans.air_quality import build_hotspots_vs_air_quality
+
+    # Made-up station rows for the test: two different readings on one day.
+    air = spark.createDataFrame(
+        [("AQ-MSR-01", "5-Feb-25", "30", None, None, None, None, None),
+         ("AQ-MSR-01", "5-Feb-25", "31", None, None, None, None, None)],
+        "station string, date string, pm25 string, pm10 string, o3 string, no2 string, so2 string, co string",
+    )
+    fire_raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in fire.DETECTION_COLUMNS + ["source_file"]))
+    bounds = spark.createDataFrame([], "shape_id string, shape_name string, geometry string")
+    with pytest.raises(Exception):
+        build_hotspots_vs_air_quality(fire_raw, bounds, air).collect()
+    ok = air.limit(1).unionByName(
+        spark.createDataFrame([("AQ-MSR-01", "5-Feb-25", None, None, None, None, None, None)], air.schema))
+    rows = build_hotspots_vs_air_quality(fire_raw, bounds, ok).collect()
+    assert [(r.date, r.count_hotspots, r.pm25) for r in rows] == [(dt.date(2025, 2, 5), 0, 30.0)]
