@@ -114,3 +114,108 @@ WHERE case_total IS NOT NULL AND case_total <> 0
 ORDER BY date, adm3_pcode NULLS LAST, disease_common_name, uuid
 LIMIT 50
 """
+
+_PANEL_VARIABLES = ["tave", "pr", *[c for _, c in _DISEASES]]
+_NAMED = f"SELECT * FROM ({WEEKLY_CLIMATE_DISEASE_PANEL_SQL}) p WHERE adm3_pcode IS NOT NULL AND adm3_en IS NOT NULL"
+
+
+def _pearson(x: str, y: str) -> str:
+    return (f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+            f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
+
+
+CITY_PANEL_DESCRIBE_SQL = f"""
+WITH n AS ({_NAMED}),
+l AS ({" UNION ALL ".join(f"SELECT adm3_pcode, adm3_en, '{v}' AS variable, CAST({v} AS DOUBLE) AS value FROM n" for v in _PANEL_VARIABLES)})
+SELECT adm3_pcode, adm3_en, variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM l GROUP BY adm3_pcode, adm3_en, variable
+"""
+
+CITY_PANEL_MEANS_SQL = f"""
+SELECT adm3_pcode, adm3_en, {", ".join(f"avg(CAST({v} AS DOUBLE)) AS {v}" for v in _PANEL_VARIABLES)}
+FROM ({_NAMED}) n GROUP BY adm3_pcode, adm3_en
+"""
+
+_STUDY = ["dengue_cases", "tave", "pr"]
+
+CITY_CORRELATION_MATRIX_SQL = f"""
+WITH n AS ({_NAMED}),
+pairs AS ({" UNION ALL ".join(f"SELECT adm3_pcode, adm3_en, '{a}' AS var_a, '{b}' AS var_b, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM n" for a in _STUDY for b in _STUDY)})
+SELECT adm3_pcode, adm3_en, var_a, var_b,
+       CASE WHEN var_a = var_b AND ({_pearson("x", "y")}) IS NOT NULL THEN 1.0 ELSE {_pearson("x", "y")} END AS r,
+       regr_count(y, x) AS n
+FROM pairs GROUP BY adm3_pcode, adm3_en, var_a, var_b
+"""
+
+CORRELATION_OF_CORRELATION_SQL = f"""
+WITH m AS ({CITY_CORRELATION_MATRIX_SQL}),
+pairs AS (SELECT l.adm3_pcode, l.adm3_en, l.var_b AS col_a, r.var_b AS col_b, l.r AS x, r.r AS y
+          FROM m l JOIN m r ON l.adm3_pcode = r.adm3_pcode AND l.adm3_en = r.adm3_en AND l.var_a = r.var_a)
+SELECT adm3_pcode, adm3_en, col_a, col_b,
+       CASE WHEN col_a = col_b AND ({_pearson("x", "y")}) IS NOT NULL THEN 1.0 ELSE {_pearson("x", "y")} END AS r,
+       regr_count(y, x) AS n
+FROM pairs GROUP BY adm3_pcode, adm3_en, col_a, col_b
+"""
+
+CITY_RAINFALL_DENGUE_TRENDLINE_SQL = f"""
+WITH n AS (SELECT * FROM ({_NAMED}) q WHERE pr IS NOT NULL AND dengue_cases IS NOT NULL),
+g AS (SELECT adm3_pcode, adm3_en, count(*) AS n,
+             CASE WHEN count(*) >= 2 AND regr_sxx(CAST(dengue_cases AS DOUBLE), pr) > 0
+                  THEN regr_slope(CAST(dengue_cases AS DOUBLE), pr) END AS slope,
+             CASE WHEN count(*) >= 2 AND regr_sxx(CAST(dengue_cases AS DOUBLE), pr) > 0
+                  THEN regr_intercept(CAST(dengue_cases AS DOUBLE), pr) END AS intercept
+      FROM n GROUP BY adm3_pcode, adm3_en)
+SELECT adm3_pcode, adm3_en, n, slope, intercept,
+       CASE WHEN slope IS NOT NULL THEN 'y = ' || printf('%.2f', slope) || 'x + ' || printf('%.2f', intercept) END AS equation
+FROM g
+"""
+
+LAGGED_RAINFALL_DENGUE_CORRELATION_SQL = f"""
+WITH w AS (SELECT adm3_pcode, CAST(dengue_cases AS DOUBLE) AS y, CAST(pr AS DOUBLE) AS x,
+                  row_number() OVER (PARTITION BY adm3_pcode ORDER BY date) AS i
+           FROM ({WEEKLY_CLIMATE_DISEASE_PANEL_SQL}) p),
+lags AS (SELECT unnest(range(0, 13)) AS lag),
+pairs AS (SELECT a.adm3_pcode, l.lag, b.x, a.y FROM w a CROSS JOIN lags l
+          LEFT JOIN w b ON b.adm3_pcode = a.adm3_pcode AND b.i = a.i - l.lag)
+SELECT adm3_pcode, CAST(lag AS INTEGER) AS lag, {_pearson("x", "y")} AS r, regr_count(y, x) AS n
+FROM pairs GROUP BY adm3_pcode, lag
+"""
+
+
+def _decomposition(variables: list[str], multiplicative: bool) -> str:
+    series = " UNION ALL ".join(
+        f"SELECT adm3_pcode, '{v}' AS variable, date, CAST({v} AS DOUBLE) AS x FROM p" for v in variables
+    )
+    detrend = "x / trend" if multiplicative else "x - trend"
+    centre = "sk / ms" if multiplicative else "sk - ms"
+    resid = "x / (trend * seasonal)" if multiplicative else "x - trend - seasonal"
+    nonpos = "WHEN nonpos > 0 THEN 'nonpositive' " if multiplicative else ""
+    return f"""
+WITH p AS ({WEEKLY_CLIMATE_DISEASE_PANEL_SQL}),
+l AS ({series}),
+w AS (SELECT *, row_number() OVER s AS i, count(*) OVER g AS nn,
+             sum(CASE WHEN x IS NULL THEN 1 ELSE 0 END) OVER g AS nulls,
+             sum(CASE WHEN x <= 0 THEN 1 ELSE 0 END) OVER g AS nonpos,
+             sum(x) OVER (s ROWS BETWEEN 26 PRECEDING AND 26 FOLLOWING) AS tot,
+             lag(x, 26) OVER s AS lg, lead(x, 26) OVER s AS ld
+      FROM l WINDOW g AS (PARTITION BY adm3_pcode, variable), s AS (PARTITION BY adm3_pcode, variable ORDER BY date)),
+t AS (SELECT *, CASE WHEN i > 26 AND i <= nn - 26 THEN (tot - 0.5 * (lg + ld)) / 52 END AS trend,
+             (i - 1) % 52 AS phase,
+             CASE WHEN nulls > 0 THEN 'gaps' {nonpos}WHEN nn < 104 THEN 'short' ELSE 'ok' END AS status
+      FROM w),
+s AS (SELECT adm3_pcode, variable, phase, avg({detrend}) AS sk FROM t GROUP BY adm3_pcode, variable, phase),
+m AS (SELECT adm3_pcode, variable, avg(sk) AS ms FROM s GROUP BY adm3_pcode, variable),
+o AS (SELECT t.*, {centre} AS seasonal FROM t JOIN s USING (adm3_pcode, variable, phase) JOIN m USING (adm3_pcode, variable))
+SELECT adm3_pcode, variable, date, x AS observed,
+       CASE WHEN status = 'ok' THEN trend END AS trend,
+       CASE WHEN status = 'ok' THEN seasonal END AS seasonal,
+       CASE WHEN status = 'ok' THEN {resid} END AS resid, status
+FROM o
+"""
+
+
+CITY_DENGUE_DECOMPOSITION_SQL = _decomposition(["tave", "pr", "dengue_cases"], False)
+CITY_MULTIPLICATIVE_DECOMPOSITION_SQL = _decomposition(["tave", "pr", "dengue_cases"], True)
+CITY_DISEASE_DECOMPOSITION_ALL_SQL = _decomposition([c for _, c in _DISEASES], False)

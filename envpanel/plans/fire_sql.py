@@ -102,3 +102,27 @@ SELECT station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_
        avg(CAST(pm25 AS DOUBLE)) AS mean_pm25, max(CAST(pm25 AS DOUBLE)) AS max_pm25
 FROM c GROUP BY station, CAST(date_trunc('month', date) AS DATE)
 """
+
+_FEED = r"""SELECT split_part(path, '/', 3) AS product, split_part(path, '/', 4) AS country_id,
+       TRY_CAST(NULLIF(regexp_extract(path, '(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS d,
+       path, modified_at, octet_length(content) AS n_bytes
+FROM fire_feed_files"""
+
+FIRE_PARTITION_CALENDAR_SQL = f"""
+WITH f AS ({_FEED}),
+a AS (SELECT CAST(max(modified_at) - INTERVAL 4 HOUR AS DATE) - 1 AS last_due FROM fire_feed_files),
+pairs AS (SELECT DISTINCT product, country_id FROM f WHERE d IS NOT NULL),
+cal AS (SELECT product, country_id,
+               CAST(unnest(generate_series(DATE '2025-02-01', (SELECT last_due FROM a), INTERVAL 1 DAY)) AS DATE) AS partition_date
+        FROM pairs),
+c AS (SELECT product, country_id, d, count(*) AS n FROM f WHERE d IS NOT NULL GROUP BY product, country_id, d)
+SELECT cal.product, cal.country_id, cal.partition_date, COALESCE(c.n, 0) > 0 AS landed, COALESCE(c.n, 0) AS n_files
+FROM cal LEFT JOIN c ON cal.product = c.product AND cal.country_id = c.country_id AND cal.partition_date = c.d
+"""
+
+FIRE_DAILY_ARCHIVE_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY product, country_id, d ORDER BY modified_at DESC, path DESC) AS rk,
+                  count(*) OVER (PARTITION BY product, country_id, d) AS n_fetches
+           FROM ({_FEED}) x WHERE d IS NOT NULL)
+SELECT product, country_id, d AS partition_date, path, modified_at, n_bytes, n_fetches FROM f WHERE rk = 1
+"""
