@@ -219,3 +219,23 @@ FROM o
 CITY_DENGUE_DECOMPOSITION_SQL = _decomposition(["tave", "pr", "dengue_cases"], False)
 CITY_MULTIPLICATIVE_DECOMPOSITION_SQL = _decomposition(["tave", "pr", "dengue_cases"], True)
 CITY_DISEASE_DECOMPOSITION_ALL_SQL = _decomposition([c for _, c in _DISEASES], False)
+
+POOLED_DENGUE_OLS_FIT_SQL = f"""
+WITH r AS (SELECT CAST(dengue_cases AS DOUBLE) AS y, tave AS a, pr AS b
+           FROM ({WEEKLY_CLIMATE_DISEASE_PANEL_SQL}) p
+           WHERE dengue_cases IS NOT NULL AND tave IS NOT NULL AND pr IS NOT NULL),
+m AS (SELECT count(*) AS n, covar_pop(a, a) * count(*) AS s11, covar_pop(a, b) * count(*) AS s12,
+             covar_pop(b, b) * count(*) AS s22, covar_pop(a, y) * count(*) AS s1y,
+             covar_pop(b, y) * count(*) AS s2y, covar_pop(y, y) * count(*) AS syy FROM r),
+c AS (SELECT *, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+             (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2 FROM m),
+f AS (SELECT *, greatest(syy - b1 * s1y - b2 * s2y, 0) AS ssr FROM c),
+g AS (SELECT *, 1 - ssr / syy AS r2, n - 3 AS dfr,
+             -n / 2.0 * (ln(2 * pi()) + ln(ssr / n) + 1) AS llf FROM f),
+h AS (SELECT *, (r2 / 2) / ((1 - r2) / dfr) AS fs FROM g)
+SELECT n, CAST(2 AS BIGINT) AS df_model, CAST(dfr AS BIGINT) AS df_resid, r2 AS r_squared,
+       1 - (1 - r2) * (n - 1) / dfr AS adj_r_squared, fs AS f_statistic,
+       pow(dfr / (dfr + 2 * fs), dfr / 2.0) AS f_p_value, llf AS log_likelihood,
+       -2 * llf + 6 AS aic, -2 * llf + 3 * ln(n) AS bic
+FROM h
+"""

@@ -15,6 +15,7 @@ CASES = [
     (climate_models.city_disease_decomposition_all, climate_sql.CITY_DISEASE_DECOMPOSITION_ALL_SQL),
     (feeds.fire_partition_calendar, fire_sql.FIRE_PARTITION_CALENDAR_SQL),
     (feeds.fire_daily_archive, fire_sql.FIRE_DAILY_ARCHIVE_SQL),
+    (climate_models.pooled_dengue_ols_fit, climate_sql.POOLED_DENGUE_OLS_FIT_SQL),
 ]
 
 
