@@ -1,14 +1,12 @@
 import codecs
 import csv
 import datetime as dt
-import io
 import os
 import re
 import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from envpanel.sources import feed_files as ff
 from envpanel.streaming import feed_ingest

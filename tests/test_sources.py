@@ -1,4 +1,3 @@
-import html
 import os
 import re
 import tempfile
@@ -6,7 +5,6 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pytest
-from pyspark.sql import functions as F
 
 from envpanel.plans.assets import table_profiles
 from envpanel.session import read_table
