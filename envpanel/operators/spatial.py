@@ -1,24 +1,27 @@
 """Point-in-polygon join on plain coordinates, without a geometry library.
 
 Polygons arrive as GeoJSON text.  Matching a point to the features that
-contain it is an equi-join followed by an exact test:
-
-1. A *cell index* lists, for each feature, the grid cells its parts'
-   bounding boxes cover.  A point falls in exactly one cell, so the join
-   point -> candidate features is an equi-join on (cell_x, cell_y).
-2. An *edge band* table holds, per feature and horizontal band (the cell
-   rows), the polygon edges whose y-range touches the band.  A ray cast from
-   the point towards +x can only cross edges of its own band.
-3. The exact test runs native higher-order functions over that short edge
+contain it is one equi-join followed by an exact test:
+
+1. Every polygon edge is assigned to the horizontal bands (grid rows) its
+   y-range touches.  A ray cast from a point towards +x can only meet edges
+   of the point's own band.
+2. A *cell index* has one row per grid cell covered by a feature's
+   bounding boxes, carrying that band's edges whose right end is not left
+   of the cell -- the only edges a ray starting inside the cell can reach.
+   A point falls in exactly one cell, so finding its candidate features and
+   their edges is an equi-join on (cell_x, cell_y).
+3. The exact test folds native higher-order functions over that short edge
    array: the point is contained when it lies on an edge, or when the ray
    crosses an odd number of edges.  Crossings are counted over every ring of
-   every part, so holes and detached parts need no special case.  Signs of
-   cross products decide crossings, so nothing divides by zero.
-
-Both index tables depend only on the polygons, never on the points, so
-their size is bounded by the boundary data; Spark's size estimates or
-adaptive execution decide whether to broadcast them.  Hot cells in the point
-side are split by adaptive skew-join handling.
+   every part, so holes and detached parts need no special case, and the
+   sign of a cross product decides a crossing, so nothing divides by zero.
+
+The cell index depends only on the polygons, never on the points, so its
+size is bounded by the boundary data; Spark's size estimate or adaptive
+execution decides whether to broadcast it (then the points are never
+shuffled).  Otherwise both sides are hash-partitioned by cell and adaptive
+skew handling splits hot cells.
 """
 
 from __future__ import annotations
