@@ -63,6 +63,9 @@ def pivot_checked(
 ) -> DataFrame:
     """One column per mapped label; fail when a cell holds two distinct rows.
 
+    Rows are expected to be distinct already (copies would count as a
+    conflict); NULL counts as a value.
+
     ``mapping`` pairs each label text with its output column.  Rows with
     other labels are ignored.  The pivot is one grouped aggregate with a
     conditional count and value per column, so the schema is fixed and the

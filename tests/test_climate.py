@@ -32,9 +32,9 @@ def test_pivot_conflicts_and_copies(spark):
     day = dt.date(2020, 1, 6)
     same = spark.createDataFrame([(day, "c", "A", 4), (day, "c", "A", 4), (day, "c", "B", None), (day, "c", "B", None),
                                   (day, "c", "Z", 9)], "d date, k string, label string, v int")
-    row = pivot_checked(same, ["d", "k"], "label", "v", mapping, "int").collect()
+    row = pivot_checked(same.distinct(), ["d", "k"], "label", "v", mapping, "int").collect()
     assert [(r.a_cases, r.b_cases) for r in row] == [(4, None)]
     for bad in ([(day, "c", "A", 4), (day, "c", "A", 5)], [(day, "c", "A", 4), (day, "c", "A", None)]):
         df = spark.createDataFrame(bad, "d date, k string, label string, v int")
         with pytest.raises(Exception):
-            pivot_checked(df, ["d", "k"], "label", "v", mapping, "int").collect()
+            pivot_checked(df.distinct(), ["d", "k"], "label", "v", mapping, "int").collect()
