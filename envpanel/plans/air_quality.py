@@ -74,6 +74,7 @@ def build_hotspots_vs_air_quality(raw_fire: DataFrame, boundaries: DataFrame, ra
 
 
 def hotspots_vs_air_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Daily study-province hotspot counts beside the province station's PM2.5, no missing days."""
     return build_hotspots_vs_air_quality(
         read_table(spark, base, "fire_detections_raw"), read_table(spark, base, "province_boundaries"),
         read_table(spark, base, "air_quality_daily"),

@@ -238,21 +238,25 @@ def disease_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_city_climate(spark: SparkSession, base: str) -> DataFrame:
+    """Per city and day, mean temperature and rainfall over its areas, missing days inserted."""
     c, a = _inputs(spark, base, "climate_daily", "admin_areas")
     return build_daily_city_climate(c, a)
 
 
 def weekly_city_climate(spark: SparkSession, base: str) -> DataFrame:
+    """Per city and week ending Monday, mean daily temperature and summed rainfall, empty weeks kept."""
     c, a = _inputs(spark, base, "climate_daily", "admin_areas")
     return build_weekly_city_climate(c, a)
 
 
 def weekly_city_climate_all_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Per city and week ending Monday, all nine climate measures, rainfall summed and the rest averaged."""
     c, a = _inputs(spark, base, "climate_daily", "admin_areas")
     return build_weekly_city_climate_all_measures(c, a)
 
 
 def weekly_disease_wide(spark: SparkSession, base: str) -> DataFrame:
+    """One row per city and week with one case column per disease; fails on conflicting totals."""
     d, a = _inputs(spark, base, "disease_weekly", "admin_areas")
     return build_weekly_disease_wide(d, a)
 

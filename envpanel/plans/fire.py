@@ -87,6 +87,7 @@ def fire_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fire_points(spark: SparkSession, base: str) -> DataFrame:
+    """Daytime nominal-or-high-confidence detections as points, brightness in Celsius."""
     return build_fire_points(read_table(spark, base, "fire_detections_raw"))
 
 
@@ -97,12 +98,14 @@ def province_boundaries_parsed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def province_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Study-window fire points inside the study province, one row per containing feature."""
     return build_province_hotspots(
         read_table(spark, base, "fire_detections_raw"), read_table(spark, base, "province_boundaries")
     )
 
 
 def daily_province_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, study-province hotspots and their mean brightness in Celsius."""
     return build_daily_province_hotspots(province_hotspots(spark, base))
 
 
