@@ -42,12 +42,12 @@ def language_dictionaries(labelled: DataFrame, key: str = "doc_id") -> dict[str,
     out. Up to ``SAMPLE_TEXTS`` texts spread over the keys are taken for each
     language, so the driver receives a fixed amount per language.
     """
-    known = labelled.where("text is not null and lang is not null").select(key, "lang", "text")
+    excerpt = F.substring("text", 1, 4 * EXCERPT_BYTES).alias("excerpt")
+    known = labelled.where("text is not null and lang is not null").select(key, "lang", excerpt)
     slot = F.pmod(F.xxhash64(key), F.lit(SAMPLE_TEXTS))
     chosen = known.groupBy("lang", slot.alias("slot")).agg(F.min(key).alias(key)).select("lang", key)
-    excerpt = F.substring("text", 1, 4 * EXCERPT_BYTES).alias("excerpt")
     found: dict[str, set[bytes]] = {}
-    for row in known.join(chosen, ["lang", key]).select("lang", excerpt).collect():
+    for row in known.join(F.broadcast(chosen), ["lang", key]).select("lang", "excerpt").collect():
         found.setdefault(row.lang, set()).add(_letters(row.excerpt)[:EXCERPT_BYTES])
     return {lang: b" ".join(sorted(texts)) for lang, texts in sorted(found.items()) if any(texts)}
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpanel.llm import decontamination, language_id, sentence_pieces, token_files, warc, word_bpe
+from envpanel.llm import decontamination, language_id, near_duplicates, sentence_pieces, token_files, warc, word_bpe
 from envpanel.session import read_table, scratch_path
 
 #: Longest text, in tokens, that fits a training window.
@@ -94,3 +94,8 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
         "record_type",
         F.when(~response, page("refers_to")).alias("refers_to"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents linked by at least 80 % common two-word runs, and the one of each that is kept."""
+    return near_duplicates.near_duplicate_components(read_table(spark, base, "documents"), size=2)
