@@ -7,18 +7,29 @@ aggregates and joins, which Spark splits where a key is frequent.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envpanel.session import scratch_path, write_and_read
 
-#: Buckets of up to this many members are compared in full once the first leaders have joined what they can.
-SMALL_BUCKET = 50
 
+@dataclass
+class Comparison:
+    """How nodes that share a bucket are compared.
 
-#: Takes candidate pairs ``a < b`` and returns those that are linked.
-Confirm = Callable[[DataFrame], DataFrame]
+    ``sketches`` has ``node`` and ``sketch``, an array of ``words`` longs. Like
+    nodes differ in at most ``most_apart`` of its bits. ``confirm`` takes
+    candidate pairs ``a < b`` and returns those that are linked.
+    """
+
+    sketches: DataFrame
+    words: int
+    most_apart: int
+    confirm: Callable[[DataFrame], DataFrame]
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -60,45 +71,34 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) ->
     return rows.join(known, node, "left").withColumn(label, F.coalesce(label, node))
 
 
-def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Confirm]) -> DataFrame:
+def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Comparison]) -> DataFrame:
     """Components of nodes that share a bucket and are confirmed to be alike.
 
-    ``members`` has ``key`` and ``node``. ``prepare`` takes the nodes that share
-    a bucket with others and returns the function that confirms pairs of them.
-    In each round the smallest and the largest node of a bucket are compared
-    with its other members and then leave it. A bucket whose members are in one component is finished. From the
-    second round on, buckets of at most ``SMALL_BUCKET`` members are compared in
-    full instead. So every two nodes of a bucket that end in different
-    components have been compared, and a bucket of like nodes is never expanded
-    into pairs.
+    ``members`` has ``key`` and ``node``; ``prepare`` takes the nodes that share
+    a bucket with others. First each bucket's members are compared with its
+    leader, the one that meets most others over all buckets. That joins groups
+    of copies without comparing the copies with each other. Then members of a
+    bucket that are still in different components are compared by their
+    sketches, within the join, and only close pairs leave it to be confirmed.
+    So every link inside a bucket is found or already implied.
     """
     ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    rest = _stored(members.join(ends, "key"), "buckets")
-    confirm = prepare(rest.select("node").distinct())
-    pairs = rest.select(F.col("low").alias("a"), F.col("node").alias("b")).union(
-        rest.select(F.col("node").alias("a"), F.col("high").alias("b"))
-    )
-    links = _stored(confirm(pairs.where("a < b").distinct()), "links")
-    components = connected_components(links)
-    rest = rest.where("node > low and node < high").select("key", "node")
-    while True:
-        labelled = _labelled(rest, components, "node", "label")
-        ends = labelled.groupBy("key").agg(
-            F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
-            F.min("label").alias("first"), F.max("label").alias("last"),
-        ).where("first < last").drop("first", "last")
-        rest = _stored(labelled.join(ends, "key"), "buckets")
-        if rest.isEmpty():
-            return components
-        small, large = rest.where(F.col("n") <= SMALL_BUCKET), rest.where(F.col("n") > SMALL_BUCKET)
-        other = small.select("key", F.col("node").alias("b"), F.col("label").alias("other"))
-        pairs = (
-            small.join(other, "key").where("node < b and label != other").select(F.col("node").alias("a"), "b")
-            .union(large.select(F.col("low").alias("a"), F.col("node").alias("b")))
-            .union(large.select(F.col("node").alias("a"), F.col("high").alias("b")))
-        )
-        pairs = _labelled(_labelled(pairs.where("a < b").distinct(), components, "a", "of_a"), components, "b", "of_b")
-        new = confirm(pairs.where("of_a != of_b").select("a", "b"))
-        links = _stored(links.union(new), "links")
-        components = connected_components(links)
-        rest = large.where("node > low and node < high").select("key", "node")
+    shared = _stored(members.join(ends.select("key"), "key"), "buckets")
+    comparison = prepare(shared.select("node").distinct())
+    sizes = shared.groupBy("key").agg(F.count("*").alias("n"))
+    met = shared.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
+    ranked = _stored(shared.select("key", "node").join(met, "node"), "buckets")
+    leaders = ranked.groupBy("key").agg(F.max_by("node", "met").alias("leader"))
+    pairs = ranked.join(leaders, "key").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    links = _stored(comparison.confirm(pairs.where("a < b").distinct()), "links")
+
+    labelled = _labelled(ranked.select("key", "node"), connected_components(links), "node", "label")
+    parted = labelled.groupBy("key").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    rest = labelled.join(parted.select("key"), "key").join(comparison.sketches, "node")
+    rest = _stored(rest.select("key", "node", "label", "sketch"), "buckets")
+    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "sketch")))
+    apart = reduce(add, (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(comparison.words)))
+    close = (rest["key"] == other["key"]) & (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label"))
+    pairs = rest.join(other, close & (apart <= comparison.most_apart))
+    pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    return connected_components(links.union(comparison.confirm(pairs)))

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envpanel.llm.arrow import add_columns
-from envpanel.llm.components import Confirm, components_in_buckets
+from envpanel.llm.components import Comparison, components_in_buckets
 from envpanel.session import scratch_path, write_and_read
 
 SIMILARITY_PERCENT = 80
 #: Sketches in each of the two collections, and min-hashes in a sketch. Of pairs at 80 % similarity, all tables
 #: together miss fewer than 1 in 2,500; unrelated documents, at 3 %, meet about once in ten million.
 SKETCHES, SKETCH_HASHES = 12, 3
+#: One bit for each of 64 times this many min-hashes. Sets at 80 % similarity differ in a tenth of the bits, and in
+#: more than ``MOST_APART`` of them once in 10,000 times.
+BIT_WORDS, MOST_APART = 8, 77
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -73,6 +76,13 @@ def _sketches(values: np.ndarray) -> np.ndarray:
     return combined
 
 
+def _bits(values: np.ndarray) -> np.ndarray:
+    """The lowest bit of each of many min-hashes of a set, packed."""
+    seeds = _mixed(np.arange(1001, 1001 + 64 * BIT_WORDS, dtype=np.uint64)).reshape(BIT_WORDS, 64, 1)
+    least = np.array([_mixed(values ^ some).min(axis=1) for some in seeds])
+    return np.packbits((least & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64).ravel()
+
+
 def _describe(text: str | None, size: int) -> tuple[int, int | None, int | None, list[int]]:
     """Size of a text's set of shingles, two hashes that identify the set, and its sketches."""
     values = np.unique(shingles(text, size))
@@ -112,13 +122,15 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     members = classed.where("node = class").select(F.explode(keys).alias("key"), "node")
 
     def hashes(batch: pa.RecordBatch) -> list[pa.Array]:
-        sets = [np.unique(shingles(t, size)).view(np.int64) for t in batch.column("text").to_pylist()]
-        return [pa.array(sets, pa.list_(pa.int64()))]
-
-    def prepare(nodes: DataFrame) -> Confirm:
-        sets = add_columns(docs.join(nodes, "node", "left_semi"), {"shingles": "array<bigint>"}, lambda: hashes, ["text"])
-        stored = write_and_read(sets, scratch_path(spark, "shingles"))
-        return lambda pairs: _similar(pairs, stored)
+        sets = [np.unique(shingles(t, size)) for t in batch.column("text").to_pylist()]
+        kind = pa.list_(pa.int64())
+        return [pa.array([v.view(np.int64) for v in column], kind) for column in (sets, map(_bits, sets))]
+
+    def prepare(nodes: DataFrame) -> Comparison:
+        columns = {"shingles": "array<bigint>", "sketch": "array<bigint>"}
+        sets = add_columns(docs.join(nodes, "node", "left_semi"), columns, lambda: hashes, ["text"])
+        sets = write_and_read(sets, scratch_path(spark, "shingles"))
+        return Comparison(sets.select("node", "sketch"), BIT_WORDS, MOST_APART, lambda pairs: _similar(pairs, sets))
 
     components = components_in_buckets(members, prepare)
 

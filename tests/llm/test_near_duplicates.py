@@ -1,7 +1,5 @@
 import re
 
-import pytest
-
 from envpanel.llm import components, near_duplicates, queries
 from tests.llm.rows import DOCS, ODD_TEXTS, documents
 
@@ -42,12 +40,11 @@ def test_components_follow_long_chains_and_stars(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("small", [3, 50])
-def test_every_pair_of_a_bucket_is_settled(spark, monkeypatch, small):
-    monkeypatch.setattr(components, "SMALL_BUCKET", small)
-    members = [(k, n) for k in range(2) for n in range(k, 20, k + 1)]
-    members = spark.createDataFrame(members, "key long, node long")
-    found = components.components_in_buckets(members, lambda nodes: lambda pairs: pairs.where("b - a = 6")).collect()
+def test_every_pair_of_a_bucket_is_settled(spark):
+    members = spark.createDataFrame([(k, n) for k in range(2) for n in range(k, 20, k + 1)], "key long, node long")
+    sketches = spark.createDataFrame([(n, [1 << n % 6]) for n in range(20)], "node long, sketch array<long>")
+    comparison = components.Comparison(sketches, 1, 1, lambda pairs: pairs.where("(b - a) % 6 = 0 and b - a < 12"))
+    found = components.components_in_buckets(members, lambda nodes: comparison).collect()
     assert {r.node: r.component for r in found} == {n: n % 6 for n in range(20)}
 
 
