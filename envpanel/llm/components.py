@@ -22,14 +22,17 @@ class Comparison:
     """How nodes that share a bucket are compared.
 
     ``sketches`` has ``node`` and ``sketch``, an array of ``words`` longs. Like
-    nodes differ in at most ``most_apart`` of its bits. ``confirm`` takes
-    candidate pairs ``a < b`` and returns those that are linked.
+    nodes differ in at most ``most_apart`` of its bits. ``measure`` takes pairs
+    ``a`` and ``b`` and adds ``linked`` and ``distance``. Distances obey the
+    triangle inequality, linked nodes are at most ``reach`` apart, and NULL
+    stands for a distance that is not known.
     """
 
     sketches: DataFrame
     words: int
     most_apart: int
-    confirm: Callable[[DataFrame], DataFrame]
+    reach: float
+    measure: Callable[[DataFrame], DataFrame]
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -72,33 +75,40 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) ->
 
 
 def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Comparison]) -> DataFrame:
-    """Components of nodes that share a bucket and are confirmed to be alike.
+    """Components of nodes that share a bucket and are found to be alike.
 
     ``members`` has ``key`` and ``node``; ``prepare`` takes the nodes that share
     a bucket with others. First each bucket's members are compared with its
     leader, the one that meets most others over all buckets. That joins groups
-    of copies without comparing the copies with each other. Then members of a
-    bucket that are still in different components are compared by their
-    sketches, within the join, and only close pairs leave it to be confirmed.
-    So every link inside a bucket is found or already implied.
+    of copies without comparing the copies with each other. Then nodes with a
+    common leader that are still in different components are compared with each
+    other, unless their distances from the leader or their sketches rule a link
+    out. These tests are part of the join, so only likely links leave it.
     """
     ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = _stored(members.join(ends.select("key"), "key"), "buckets")
     comparison = prepare(shared.select("node").distinct())
     sizes = shared.groupBy("key").agg(F.count("*").alias("n"))
     met = shared.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
-    ranked = _stored(shared.select("key", "node").join(met, "node"), "buckets")
-    leaders = ranked.groupBy("key").agg(F.max_by("node", "met").alias("leader"))
-    pairs = ranked.join(leaders, "key").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-    links = _stored(comparison.confirm(pairs.where("a < b").distinct()), "links")
-
-    labelled = _labelled(ranked.select("key", "node"), connected_components(links), "node", "label")
-    parted = labelled.groupBy("key").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
-    rest = labelled.join(parted.select("key"), "key").join(comparison.sketches, "node")
-    rest = _stored(rest.select("key", "node", "label", "sketch"), "buckets")
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "sketch")))
+    ranked = shared.join(met, "node")
+    leaders = ranked.groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("a"))
+    followers = _stored(shared.join(leaders, "key").select("a", F.col("node").alias("b")).distinct(), "followers")
+    measured = _stored(comparison.measure(followers.where("a != b")), "links")
+    links = measured.where("linked").select("a", "b")
+
+    leading = followers.where("a = b").select("a", "b", F.lit(0.0).alias("distance"))
+    rows = _labelled(measured.select("a", "b", "distance").union(leading), connected_components(links), "b", "label")
+    parted = rows.groupBy("a").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    rows = rows.join(parted.select("a"), "a").join(comparison.sketches.withColumnRenamed("node", "b"), "b")
+    rows = _stored(rows.select(F.col("a").alias("leader"), F.col("b").alias("node"), "label", "distance", "sketch"), "followers")
+    other = rows.select("leader", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "distance", "sketch")))
     apart = reduce(add, (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(comparison.words)))
-    close = (rest["key"] == other["key"]) & (F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label"))
-    pairs = rest.join(other, close & (apart <= comparison.most_apart))
-    pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    return connected_components(links.union(comparison.confirm(pairs)))
+    likely = (
+        (rows["leader"] == other["leader"])
+        & (F.col("node") < F.col("other_node"))
+        & (F.col("label") != F.col("other_label"))
+        & F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= comparison.reach, F.lit(True))
+        & (apart <= comparison.most_apart)
+    )
+    pairs = rows.join(other, likely).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    return connected_components(links.union(comparison.measure(pairs).where("linked").select("a", "b")))

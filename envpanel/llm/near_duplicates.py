@@ -19,6 +19,8 @@ from envpanel.llm.components import Comparison, components_in_buckets
 from envpanel.session import scratch_path, write_and_read
 
 SIMILARITY_PERCENT = 80
+#: Jaccard distance of linked documents at most, with room for rounding.
+REACH = 1 - SIMILARITY_PERCENT / 100 + 1e-9
 #: Sketches in each of the two collections, and min-hashes in a sketch. Of pairs at 80 % similarity, all tables
 #: together miss fewer than 1 in 2,500; unrelated documents, at 3 %, meet about once in ten million.
 SKETCHES, SKETCH_HASHES = 12, 3
@@ -30,7 +32,7 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, each to another one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -51,7 +53,7 @@ def word_hashes(text: str) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     place = np.arange(len(joined)) - np.repeat(starts, lengths)
     weight = _powers(int(lengths.max()))[place]
-    return _mixed(np.add.reduceat(_mixed(joined) * weight, starts) + lengths.astype(np.uint64))
+    return mixed(np.add.reduceat(mixed(joined) * weight, starts) + lengths.astype(np.uint64))
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -62,25 +64,30 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
-        runs = _mixed(runs * _PRIME + words[i : i + len(runs)])
+        runs = mixed(runs * _PRIME + words[i : i + len(runs)])
     return runs
 
 
+def min_hashes(values: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Smallest value of a set under each of ``count`` hash functions, numbered from ``first``."""
+    seeds = mixed(np.arange(first, first + count, dtype=np.uint64))
+    rows = max(1, (1 << 20) // len(values))
+    parts = [seeds[i : i + rows, None] for i in range(0, count, rows)]
+    return np.concatenate([((values ^ part) * (part | np.uint64(1))).min(axis=1) for part in parts])
+
+
 def _sketches(values: np.ndarray) -> np.ndarray:
     """Both collections of sketches of a set of shingles, one after the other."""
-    seeds = _mixed(np.arange(1, 2 * SKETCHES * SKETCH_HASHES + 1, dtype=np.uint64))
-    least = np.array([_mixed(values ^ seed).min() for seed in seeds]).reshape(-1, SKETCH_HASHES)
-    combined = np.zeros(len(least), np.uint64)
-    for column in least.T:
-        combined = _mixed(combined * _PRIME + column)
+    combined = np.zeros(2 * SKETCHES, np.uint64)
+    for column in min_hashes(values, 1, 2 * SKETCHES * SKETCH_HASHES).reshape(-1, SKETCH_HASHES).T:
+        combined = mixed(combined * _PRIME + column)
     return combined
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    """The lowest bit of each of many min-hashes of a set, packed."""
-    seeds = _mixed(np.arange(1001, 1001 + 64 * BIT_WORDS, dtype=np.uint64)).reshape(BIT_WORDS, 64, 1)
-    least = np.array([_mixed(values ^ some).min(axis=1) for some in seeds])
-    return np.packbits((least & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64).ravel()
+    """One bit of each of many min-hashes of a set, packed."""
+    bits = mixed(min_hashes(values, 1001, 64 * BIT_WORDS)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
 def _describe(text: str | None, size: int) -> tuple[int, int | None, int | None, list[int]]:
@@ -88,7 +95,7 @@ def _describe(text: str | None, size: int) -> tuple[int, int | None, int | None,
     values = np.unique(shingles(text, size))
     if not len(values):
         return 0, None, None, []
-    one, two = (int(_mixed(values ^ np.uint64(seed)).sum().view(np.int64)) for seed in (11, 13))
+    one, two = (int(mixed(values ^ np.uint64(seed)).sum().view(np.int64)) for seed in (11, 13))
     return len(values), one, two, _sketches(values).view(np.int64).tolist()
 
 
@@ -130,7 +137,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
         columns = {"shingles": "array<bigint>", "sketch": "array<bigint>"}
         sets = add_columns(docs.join(nodes, "node", "left_semi"), columns, lambda: hashes, ["text"])
         sets = write_and_read(sets, scratch_path(spark, "shingles"))
-        return Comparison(sets.select("node", "sketch"), BIT_WORDS, MOST_APART, lambda pairs: _similar(pairs, sets))
+        return Comparison(sets.select("node", "sketch"), BIT_WORDS, MOST_APART, REACH, lambda pairs: _measured(pairs, sets))
 
     components = components_in_buckets(members, prepare)
 
@@ -143,11 +150,11 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a`` and ``b`` whose sets overlap enough."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Jaccard distance of the sets of ``a`` and ``b``, and whether it is small enough for a link."""
     of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(of_b, "b").join(of_a, "a")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared >= SIMILARITY_PERCENT * union).select("a", "b")
+    both = both.select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), F.size(F.array_intersect("set_a", "set_b")).alias("n"))
+    union = F.col("n_a") + F.col("n_b") - F.col("n")
+    return both.select("a", "b", (100 * F.col("n") >= SIMILARITY_PERCENT * union).alias("linked"), (1 - F.col("n") / union).alias("distance"))

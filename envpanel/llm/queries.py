@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpanel.llm import decontamination, language_id, near_duplicates, sentence_pieces, token_files, warc, word_bpe
+from envpanel.llm import (
+    decontamination, language_id, line_dedup, near_duplicates, passages, sentence_pieces, token_files, warc, word_bpe,
+)
 from envpanel.session import read_table, scratch_path
 
 #: Longest text, in tokens, that fits a training window.
@@ -99,3 +101,14 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by at least 80 % common two-word runs, and the one of each that is kept."""
     return near_duplicates.near_duplicate_components(read_table(spark, base, "documents"), size=2)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without lines that occur before, the class of each line and the number dropped."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def document_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that occur, nearly or exactly, in different documents."""
+    return passages.repeated_passages(read_table(spark, base, "documents"))

@@ -43,7 +43,9 @@ def test_components_follow_long_chains_and_stars(spark):
 def test_every_pair_of_a_bucket_is_settled(spark):
     members = spark.createDataFrame([(k, n) for k in range(2) for n in range(k, 20, k + 1)], "key long, node long")
     sketches = spark.createDataFrame([(n, [1 << n % 6]) for n in range(20)], "node long, sketch array<long>")
-    comparison = components.Comparison(sketches, 1, 1, lambda pairs: pairs.where("(b - a) % 6 = 0 and b - a < 12"))
+    comparison = components.Comparison(
+        sketches, 1, 1, 6, lambda pairs: pairs.selectExpr("a", "b", "abs(b - a) = 6 as linked", "double(abs(b - a)) as distance")
+    )
     found = components.components_in_buckets(members, lambda nodes: comparison).collect()
     assert {r.node: r.component for r in found} == {n: n % 6 for n in range(20)}
 
