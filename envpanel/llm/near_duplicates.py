@@ -26,7 +26,7 @@ REACH = 1 - SIMILARITY_PERCENT / 100 + 1e-9
 SKETCHES, SKETCH_HASHES = 12, 3
 #: One bit for each of 64 times this many min-hashes. Sets at 80 % similarity differ in a tenth of the bits, and in
 #: more than ``MOST_APART`` of them once in 10,000 times.
-BIT_WORDS, MOST_APART = 8, 77
+BIT_WORDS, MOST_APART = 32, 255
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))

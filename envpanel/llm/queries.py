@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, passages, sentence_pieces, token_files, warc, word_bpe,
+    decontamination, language_id, line_dedup, near_duplicates, neighbours, passages, sentence_pieces, token_files,
+    warc, word_bpe,
 )
 from envpanel.session import read_table, scratch_path
 
@@ -112,3 +113,9 @@ def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFram
 def document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words or more that occur, nearly or exactly, in different documents."""
     return passages.repeated_passages(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every fiftieth one."""
+    vectors = read_table(spark, base, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
