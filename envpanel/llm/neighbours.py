@@ -24,7 +24,7 @@ NEIGHBOURS, ROUNDS = 20, 4
 #: Orders of the vectors, by random directions, that give first neighbours, and rows compared at once in each.
 ORDERS, CHUNK_ROWS = 4, 256
 #: Nodes that a query keeps in sight, and steps that it takes.
-BEAM, STEPS = 100, 7
+BEAM, STEPS = 250, 8
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
