@@ -62,7 +62,7 @@ def seasonal_decompose(
     if model == "additive":
         detrended = F.col("observed") - F.col("trend")
     else:
-        detrended = F.col("observed") / F.col("trend")
+        detrended = F.try_divide("observed", "trend")
     base = base.withColumn("__d", detrended)
     by_phase = Window.partitionBy(*keys, "__phase")
     base = base.withColumn("__s", F.avg("__d").over(by_phase))
@@ -72,8 +72,8 @@ def seasonal_decompose(
         seasonal = F.col("__s") - F.col("__smean")
         resid = F.col("observed") - F.col("trend") - F.col("seasonal")
     else:
-        seasonal = F.col("__s") / F.col("__smean")
-        resid = F.col("observed") / (F.col("trend") * F.col("seasonal"))
+        seasonal = F.try_divide("__s", "__smean")
+        resid = F.try_divide(F.col("observed"), F.col("trend") * F.col("seasonal"))
     ok = F.col("status") == "ok"
     base = base.withColumn("seasonal", F.when(ok, seasonal))
     base = base.withColumn("trend", F.when(ok, F.col("trend")))

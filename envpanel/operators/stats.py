@@ -131,11 +131,14 @@ def lagged_correlation(df: DataFrame, keys: Sequence[str], order: str, x: str, y
 # ---------------------------------------------------------------- regression
 
 def ols_moments(df: DataFrame, keys: Sequence[str], y: str, x1: str, x2: str) -> DataFrame:
-    """Centred moments of complete (y, x1, x2) rows per group: all the OLS fit needs."""
-    rows = df.where(F.col(y).isNotNull() & F.col(x1).isNotNull() & F.col(x2).isNotNull())
-    Y, A, B = (F.col(c).cast("double") for c in (y, x1, x2))
-    n = F.count(F.lit(1))
-    return rows.groupBy(*keys).agg(
+    """Centred moments of complete (y, x1, x2) rows per group: all the OLS fit needs.
+
+    A group without a complete row stays, with ``n`` = 0.
+    """
+    complete = F.col(y).isNotNull() & F.col(x1).isNotNull() & F.col(x2).isNotNull()
+    Y, A, B = (F.when(complete, F.col(c).cast("double")) for c in (y, x1, x2))
+    n = F.count_if(complete)
+    return df.groupBy(*keys).agg(
         n.alias("n"), F.avg(A).alias("m1"), F.avg(B).alias("m2"), F.avg(Y).alias("my"),
         (F.covar_pop(A, A) * n).alias("s11"), (F.covar_pop(A, B) * n).alias("s12"),
         (F.covar_pop(B, B) * n).alias("s22"), (F.covar_pop(A, Y) * n).alias("s1y"),
@@ -152,22 +155,22 @@ def ols_solve(moments: DataFrame) -> DataFrame:
     c = F.col
     det = c("s11") * c("s22") - c("s12") * c("s12")
     ok = (c("n") > 3) & (c("s11") > 0) & (c("s22") > 0) & (det > F.lit(1e-12) * c("s11") * c("s22"))
-    b1 = (c("s22") * c("s1y") - c("s12") * c("s2y")) / det
-    b2 = (c("s11") * c("s2y") - c("s12") * c("s1y")) / det
-    m = moments.withColumn("ok", ok).withColumn("det", det)
+    b1 = F.try_divide(c("s22") * c("s1y") - c("s12") * c("s2y"), det)
+    b2 = F.try_divide(c("s11") * c("s2y") - c("s12") * c("s1y"), det)
+    m = moments.withColumn("ok", F.coalesce(ok, F.lit(False))).withColumn("det", det)
     m = m.withColumn("b1", F.when(c("ok"), b1)).withColumn("b2", F.when(c("ok"), b2))
     m = m.withColumn("b0", c("my") - c("b1") * c("m1") - c("b2") * c("m2"))
     m = m.withColumn("ssr", F.greatest(c("syy") - c("b1") * c("s1y") - c("b2") * c("s2y"), F.lit(0.0)))
     m = m.withColumn("sst", c("syy"))
     m = m.withColumn("df_resid", (c("n") - 3).cast("long"))
-    m = m.withColumn("s2", c("ssr") / c("df_resid"))
-    i11, i22, i12 = c("s22") / c("det"), c("s11") / c("det"), -c("s12") / c("det")
+    m = m.withColumn("s2", F.try_divide("ssr", "df_resid"))
+    i11, i22, i12 = (F.try_divide(s, c("det")) for s in (c("s22"), c("s11"), -c("s12")))
     m = m.withColumn("v1", c("s2") * i11).withColumn("v2", c("s2") * i22)
     m = m.withColumn(
-        "v0", c("s2") * (1.0 / c("n") + c("m1") * c("m1") * i11 + 2.0 * c("m1") * c("m2") * i12
+        "v0", c("s2") * (F.try_divide(F.lit(1.0), c("n")) + c("m1") * c("m1") * i11 + 2.0 * c("m1") * c("m2") * i12
                          + c("m2") * c("m2") * i22)
     )
-    m = m.withColumn("r_squared", F.when(c("ok") & (c("sst") > 0), 1.0 - c("ssr") / c("sst")))
+    m = m.withColumn("r_squared", F.when(c("ok"), 1.0 - F.try_divide("ssr", "sst")))
     return m
 
 
@@ -182,8 +185,8 @@ def ols_terms(solved: DataFrame, keys: Sequence[str], x1: str, x2: str,
     long = solved.select(*keys, "n", "ok", "df_resid", "r_squared", F.inline(terms))
     se = F.when(F.col("ok"), F.sqrt(F.col("__v")))
     long = long.withColumn("std_error", se).withColumn("estimate", F.when(F.col("ok"), F.col("estimate")))
-    long = long.withColumn("t_value", F.col("estimate") / F.col("std_error"))
-    long = long.withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("df_resid")))
+    long = long.withColumn("t_value", F.try_divide("estimate", "std_error"))
+    long = long.withColumn("p_value", t_two_sided_p(F.col("t_value"), F.when(F.col("ok"), F.col("df_resid"))))
     if with_interval:
         crit = t_quantile(0.975, F.when(F.col("ok"), F.col("df_resid")))
         half = F.col("__crit") * F.col("std_error")

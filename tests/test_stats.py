@@ -149,3 +149,22 @@ def test_native_condition_number_matches_numpy(spark):
     got = df.select(condition_number_3x3(*[F.col(c) for c in df.columns]).alias("c")).first().c
     ev = np.linalg.eigvalsh(A)
     assert got == pytest.approx(math.sqrt(ev[-1] / ev[0]), rel=1e-8)
+
+
+def test_regression_of_groups_without_a_fit(spark):
+    rows = [("none", None, 1.0, 2.0), ("two", 1.0, 1.0, 2.0), ("two", 2.0, 2.0, 1.0)]
+    rows += [("three", float(i), float(i * i), float(i % 2)) for i in range(3)]
+    rows += [("constant", float(i % 3), 5.0, float(i)) for i in range(8)]
+    rows += [("exact", float(i), float(i), float(i % 2)) for i in range(8)]
+    df = spark.createDataFrame(rows, "k string, y double, a double, b double")
+    terms = ols_terms(ols_solve(ols_moments(df, ["k"], "y", "a", "b")), ["k"], "a", "b").collect()
+    assert {(r.k, r.n) for r in terms} == {("none", 0), ("two", 2), ("three", 3), ("constant", 8), ("exact", 8)}
+    for r in terms:
+        assert (r.estimate is None) == (r.k != "exact")
+        assert r.k == "exact" or (r.std_error, r.t_value, r.p_value, r.r_squared) == (None,) * 4
+
+
+def test_multiplicative_decomposition_of_zeros(spark):
+    df = spark.createDataFrame([("k", i, 0.0 if i < 8 else 1.0) for i in range(16)], "k string, t int, x double")
+    rows = seasonal_decompose(df, ["k"], "t", "x", 4, "multiplicative").collect()
+    assert len(rows) == 16 and {(r.status, r.trend, r.seasonal, r.resid) for r in rows} == {("nonpositive", None, None, None)}
