@@ -1,51 +1,70 @@
 """Link extraction from HTML text and RFC 3986 reference resolution, as column expressions.
 
-A regular expression is not an HTML parser: comments and script or style
-elements are removed first, tag and attribute names match in any case, and
-values may be double-, single- or unquoted.  Badly broken markup can still
-yield different links than a browser would see.
+One pattern reads markup from left to right, so that a comment inside a script,
+or a tag inside a quoted value, is not taken for what it looks like. Tag and
+attribute names match in any case; values may be double-, single- or unquoted.
+Badly broken markup can still yield different links than a browser would see.
 """
 
 from __future__ import annotations
 
+import html as markup
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
-_HREF = r"""(?is)\shref\s*=\s*("([^"]*)"|'([^']*)'|([^\s"'>`]+))"""
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTE = rf"([^\s/>=]++)\s*+(?:=\s*+({_VALUE}))?+"
+_ATTRIBUTES = rf"(?:[^\s/>=]++\s*+(?:=\s*+{_VALUE})?+|[\s/=]++)*+"
+#: Comments, scripts, styles, anchor tags (the only group) and other tags.
+_MARKUP = "(?is)" + "|".join([
+    r"<!--.*?(?:-->|\z)",
+    rf"<script(?=[\s/>]){_ATTRIBUTES}>.*?(?:</script\b|\z)",
+    rf"<style(?=[\s/>]){_ATTRIBUTES}>.*?(?:</style\b|\z)",
+    rf"(<a(?=[\s/>]){_ATTRIBUTES}>)",
+    rf"</?[a-z]{_ATTRIBUTES}>",
+])
+_REFERENCES = r"&(?:#\d+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|[^&]++|&"
+
+
+def _special_references() -> str:
+    """JSON of all named character references, and of the numbers that HTML reads as Windows-1252."""
+    named = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+    return json.dumps(named | {ref: markup.unescape(ref) for ref in (f"&#{n};" for n in range(128, 160))})
 
-# Character references decoded in attribute values, applied in this order.
-CHARACTER_REFERENCES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&#47;", "/"), ("&#x2F;", "/"), ("&#x2f;", "/"), ("&#46;", "."), ("&#32;", " "),
-    ("&#38;", "&"), ("&#x26;", "&"), ("&amp;", "&"),
-]
 
+def unescape_references(value: Column) -> Column:
+    """Decode all character references that end in a semicolon."""
+    special = F.from_json(F.lit(_special_references()), "map<string,string>")
 
-def strip_inert_markup(html: Column) -> Column:
-    """Remove HTML comments and the content of script and style elements."""
-    out = F.regexp_replace(html, r"(?s)<!--.*?(-->|$)", " ")
-    out = F.regexp_replace(out, r"(?is)<script\b.*?(</script\s*>|$)", " ")
-    return F.regexp_replace(out, r"(?is)<style\b.*?(</style\s*>|$)", " ")
+    def decoded(part: Column) -> Column:
+        hexadecimal = F.conv(F.regexp_extract(part, "^&#[xX](.+);$", 1), 16, 10)
+        number = F.when(part.rlike("^&#[xX]"), hexadecimal).otherwise(F.regexp_extract(part, r"^&#(\d+);$", 1)).try_cast("long")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        letter = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        known = F.try_element_at(special, F.when(number.isNull(), part).otherwise(F.concat(F.lit("&#"), number, F.lit(";"))))
+        return F.when(part.rlike("^&.*;$"), F.coalesce(known, F.when(part.startswith("&#"), letter), part)).otherwise(part)
 
+    parts = F.regexp_extract_all(value, F.lit(_REFERENCES), F.lit(0))
+    return F.when(F.contains(value, F.lit("&")), F.array_join(F.transform(parts, decoded), "")).otherwise(value)
 
-def unescape_references(value: Column) -> Column:
-    out = value
-    for ref, ch in CHARACTER_REFERENCES:
-        out = F.replace(out, F.lit(ref), F.lit(ch))
-    return out
+
+def _href(tag: Column) -> Column:
+    """Value of the first ``href`` of an anchor tag as written, without its quotes; NULL if it has none."""
+    attributes = F.substring(tag, 3, 2147483647)
+    names = F.transform(F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), F.lit(1)), F.lower)
+    values = F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), F.lit(2))
+    value = F.nullif(F.get(values, F.array_position(names, F.lit("href")).cast("int") - 1), F.lit(""))
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2")
 
 
 def anchor_hrefs(html: Column) -> Column:
     """Array of decoded ``href`` values of ``<a>`` tags, in document order."""
-    tags = F.regexp_extract_all(strip_inert_markup(html), F.lit(r"(?is)<a\b[^>]*>"), 0)
-    with_href = F.filter(tags, lambda t: F.regexp_extract(t, _HREF, 1) != "")
-    return F.transform(
-        with_href,
-        lambda t: unescape_references(
-            F.concat(F.regexp_extract(t, _HREF, 2), F.regexp_extract(t, _HREF, 3), F.regexp_extract(t, _HREF, 4))
-        ),
-    )
+    tags = F.filter(F.regexp_extract_all(html, F.lit(_MARKUP), F.lit(1)), lambda tag: tag != "")
+    return F.transform(F.filter(F.transform(tags, _href), lambda value: value.isNotNull()), unescape_references)
 
 
 def remove_dot_segments(path: Column) -> Column:

@@ -52,7 +52,8 @@ def fetch_urls(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         secret = os.environ.get(secret_env, "") if secret_env else ""
-        for pdf in batches:
+        # One file at a time, so that a task never holds the bodies of a whole batch.
+        for pdf in (batch.iloc[[i]] for batch in batches for i in range(len(batch))):
             names, statuses, sizes, contents, errors = [], [], [], [], []
             for url in pdf[url_col]:
                 names.append(None if url is None else url.split("?", 1)[0].split("#", 1)[0].rsplit("/", 1)[-1])
@@ -72,7 +73,7 @@ def fetch_urls(
                     statuses.append("error")
                     sizes.append(None)
                     contents.append(None)
-                    errors.append(text[:500])
+                    errors.append(text)
             out = pdf.copy()
             out["file_name"] = names
             out["status"] = statuses

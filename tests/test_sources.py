@@ -136,3 +136,15 @@ def test_published_view_records_count_and_preview(spark, small):
     assert recorded_row_count("climate_clean") == n
     prev = spark.table("climate_clean_preview").collect()
     assert len(prev) == 10 and isinstance(prev[0].date, str)
+
+
+def test_links_in_awkward_markup(spark):
+    # Made-up markup for the test.
+    page = (
+        "<script>var s = '<!--';</script><a title=\"a>b\" href=\"1.csv\">x</a>"
+        "<a title=\"see href=y.csv now\" HREF='2.csv'>x</a><a-card href=\"no.csv\">x</a>"
+        "<img alt=\"<a href='no.csv'>\"><!-- <a href=no.csv> --><a href=a&#45;b&#x2e;csv>x</a>"
+        "<a href=\"&eacute;&amp;lt;&unknown;.csv\">x</a><a href>x</a><a name=q>x</a>"
+    )
+    pages = spark.createDataFrame([(1, "http://h/d/", page)], "page_id bigint, url string, html string")
+    assert [r.href for r in csv_links(pages).orderBy("link_no").collect()] == ["1.csv", "2.csv", "a-b.csv", "é&lt;&unknown;.csv"]
