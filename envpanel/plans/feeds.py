@@ -45,7 +45,7 @@ def fire_daily_archive(spark: SparkSession, base: str) -> DataFrame:
     files = read_table(spark, base, "fire_feed_files")
     path = scratch_path(spark, "fire_archive")
     ff.write_archive(files, path)
-    archived = spark.read.parquet(path)
+    archived = ff.read_archive(files, path)
     return archived.select("product", "country_id", "partition_date", "path", "modified_at", "n_bytes", "n_fetches")
 
 

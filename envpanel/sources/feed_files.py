@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from envpanel.functions.calendar import day_range, first_iso_date
 
@@ -27,8 +29,11 @@ DETECTION_COLUMNS = [
     "country_id", "latitude", "longitude", "bright_ti4", "scan", "track", "acq_date", "acq_time",
     "satellite", "instrument", "confidence", "version", "bright_ti5", "frp", "daynight",
 ]
-# Widest header the parser accepts; cells beyond it are ignored.
-MAX_FIELDS = 64
+# One cell of a line, after its comma; quotes inside a quoted cell are doubled.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
+# What an archived payload belongs to.
+ARCHIVE_KEYS = ["product", "country_id", "partition_date"]
 
 # First day the feed is requested for, and the feed's clock: a day is due
 # once Asia/Manila (UTC+8, no daylight saving) reaches noon of the next day.
@@ -102,26 +107,33 @@ def latest_per_partition(files: DataFrame) -> DataFrame:
     return files.join(keep, "path", "left_semi")
 
 
+def split_cells(line: Column) -> Column:
+    """All cells of a CSV line, however many; text after a closing quote is ignored."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1))
+    inner = lambda c: F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    unquoted = F.transform(cells, lambda c: F.when(F.startswith(c, F.lit('"')), inner(c)).otherwise(c))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
+
+
 def parse_detections(files: DataFrame) -> DataFrame:
     """One raw text row per data line of each file with a header.
 
-    Cells are read with the CSV parser (so quoted commas survive) and picked
-    by header name; a missing column is NULL and an empty cell is NULL.
+    Quoted cells may hold commas, and header names may be quoted. Cells are
+    picked by header name; a missing column is NULL and an empty cell is NULL.
     """
     t = with_text(files).where(F.col("__text").isNotNull())
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    header = F.col("__lines")[0]
+    # The text starts at the first name, so a quote before it is gone and the one after it is left.
+    names = F.transform(split_cells(F.col("__lines")[0]), lambda c: F.btrim(c, F.lit('"')))
     t = t.select(
         "path",
-        F.split(header, ",").alias("__names"),
+        names.alias("__names"),
         F.posexplode(F.slice(F.col("__lines"), 2, F.greatest(F.size(F.col("__lines")), F.lit(1)))).alias("__line_no", "__line"),
     ).where(F.col("__line") != "")
-    cells = F.from_csv(F.col("__line"), schema, {"mode": "PERMISSIVE"})
-    t = t.withColumn("__cells", F.array(*[cells[f"c{i}"] for i in range(MAX_FIELDS)]))
+    t = t.withColumn("__cells", split_cells(F.col("__line")))
     picks = []
     for name in DETECTION_COLUMNS:
-        pos = F.array_position(F.col("__names"), F.lit(name)).cast("int")
-        picks.append(F.when(pos > 0, F.element_at(F.col("__cells"), pos)).alias(name))
+        place = F.array_position(F.col("__names"), F.lit(name)).cast("int") - 1
+        picks.append(F.nullif(F.get("__cells", place), F.lit("")).alias(name))
     return t.select(
         *picks, first_iso_date(F.col("path")).alias("measurement_date"), F.col("path").alias("source_file")
     )
@@ -148,15 +160,30 @@ def archive_listing(files: DataFrame) -> DataFrame:
 
 
 def write_archive(files: DataFrame, path: str) -> None:
-    """Write the chosen payload of each partition, partitioned by day.
+    """Write the chosen payload of each product, country and day that the archive lacks or has an older fetch of.
 
-    Dynamic partition overwrite replaces only the days present in ``files``;
-    other days already in the archive are left as they are.
+    Dynamic partition overwrite replaces only those; all else in the archive
+    is left as it is.
     """
     listing = archive_listing(files)
+    try:
+        stored = read_archive(files, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        known = stored.select(*ARCHIVE_KEYS, F.struct("modified_at", "path").alias("__known"))
+        newer = F.col("__known").isNull() | (F.struct("modified_at", "path") > F.col("__known"))
+        listing = listing.join(known, ARCHIVE_KEYS, "left").where(newer).drop("__known")
     payloads = files.select("path", "content").join(listing, "path")
     (payloads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("partition_date").parquet(path))
+     .partitionBy(*ARCHIVE_KEYS).parquet(path))
+
+
+def read_archive(files: DataFrame, path: str) -> DataFrame:
+    """The archive at ``path`` of feed files such as ``files``, whose column types it shares."""
+    schema = archive_listing(files).schema.fields + [files.schema["content"]]
+    return files.sparkSession.read.schema(StructType(schema)).parquet(path)
 
 
 def partition_calendar(files: DataFrame, start: dt.date = FEED_START) -> DataFrame:

@@ -29,10 +29,20 @@ from pyspark.sql.streaming import StreamingQuery
 from envpanel.sources.feed_files import DETECTION_COLUMNS, file_status, parse_detections, with_partition
 
 FEED_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
+# Columns of the written tables: a table that has no rows yet has no files to take them from.
+TABLES = {
+    "fetch_log": "part_key string, path string, file_id string, modified_at timestamp_ntz, status string, n_rows long",
+    "rows": ", ".join(f"{c} string" for c in DETECTION_COLUMNS) + ", measurement_date date, source_file string, file_id string",
+    "counts": "file_id string, country_id string, acq_date date, n_detections long, frp_sum double",
+}
+
+
+def _table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    return spark.read.schema(f"{TABLES[name]}, batch_id long").parquet(f"{target}/{name}")
 
 
 def _file_id(path):
-    return F.substring(F.sha2(path, 256), 1, 24)
+    return F.sha2(path, 256)
 
 
 def _partition_key(files: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def process_batch(files: DataFrame, batch_id: int, target: str) -> None:
         _write_batch(log, batch_id, f"{target}/fetch_log")
         rows = parse_detections(keyed).withColumn("file_id", _file_id(F.col("source_file")))
         _write_batch(rows, batch_id, f"{target}/rows")
-        written = spark.read.parquet(f"{target}/rows").where(F.col("batch_id") == batch_id)
+        written = _table(spark, target, "rows").where(F.col("batch_id") == batch_id)
         day = F.col("acq_date").try_cast("date")
         counts = written.where(day.isNotNull()).groupBy("file_id", "country_id", day.alias("acq_date")).agg(
             F.count(F.lit(1)).alias("n_detections"), F.sum(F.col("frp").try_cast("double")).alias("frp_sum"),
@@ -95,7 +105,7 @@ def start_feed_ingest(
 
 def current_files(spark: SparkSession, target: str) -> DataFrame:
     """The winning file of every partition according to the fetch log."""
-    log = spark.read.parquet(f"{target}/fetch_log")
+    log = _table(spark, target, "fetch_log")
     return log.groupBy("part_key").agg(
         F.max_by("file_id", F.struct("modified_at", "path")).alias("file_id")
     )
@@ -103,21 +113,21 @@ def current_files(spark: SparkSession, target: str) -> DataFrame:
 
 def landed_detections(spark: SparkSession, target: str) -> DataFrame:
     """The landed raw detection table: rows of the current file of each partition."""
-    rows = spark.read.parquet(f"{target}/rows")
+    rows = _table(spark, target, "rows")
     cur = current_files(spark, target).select("file_id")
     return rows.join(cur, "file_id", "left_semi").select(*DETECTION_COLUMNS, "measurement_date", "source_file")
 
 
 def headerless_files(spark: SparkSession, target: str) -> DataFrame:
     """Files reported without a CSV header."""
-    return spark.read.parquet(f"{target}/fetch_log").where(F.col("status") == "no_header").select(
+    return _table(spark, target, "fetch_log").where(F.col("status") == "no_header").select(
         "path", "modified_at"
     ).distinct()
 
 
 def daily_counts(spark: SparkSession, target: str) -> DataFrame:
     """Detections and fire power per country and day over the current files only."""
-    counts = spark.read.parquet(f"{target}/counts")
+    counts = _table(spark, target, "counts")
     cur = current_files(spark, target).select("file_id")
     live = counts.join(cur, "file_id", "left_semi")
     return live.groupBy("country_id", "acq_date").agg(

@@ -154,3 +154,54 @@ def test_stream_equals_batch_across_restarts(spark, small):
         except (TypeError, ValueError):
             pass
     assert counts == dict(want_counts)
+
+
+LINE = "KRV,12.5,101.5,330.1,0.4,0.5,2025-05-01,5,N,VIIRS,n,2.0NRT,290.0,3.2,D"
+
+
+def _files(spark, rows):
+    return spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, content binary")
+
+
+def test_wide_and_quoted_headers(spark):
+    # Made-up feed payloads for the test: 60 more columns in front of the last one, and quoted names and cells.
+    more = [f"extra_{i}" for i in range(60)]
+    wide = ",".join([*COLS[:-1], *more, COLS[-1]]) + "\n" + ",".join([*LINE.split(",")[:-1], *"x" * 60, "D"])
+    quoted = ",".join(f'"{c}"' for c in COLS) + "\n" + LINE.replace("VIIRS", '"VI,""I""RS"')
+    files = _files(spark, [
+        ("in/r/P/KRV/wide.csv", dt.datetime(2025, 5, 2), wide.encode()),
+        ("in/r/P/KRV/quoted.csv", dt.datetime(2025, 5, 2), quoted.encode()),
+    ])
+    got = {r.source_file[11:]: tuple(r)[: len(COLS)] for r in ff.parse_detections(files).collect()}
+    assert got["wide.csv"] == tuple(LINE.split(","))
+    assert got["quoted.csv"] == tuple('VI,"I"RS' if c == "VIIRS" else c for c in LINE.split(","))
+
+
+def test_archive_keeps_newer_and_other_payloads(spark, tmp_path):
+    # Made-up payloads: an older fetch of one country must not touch what is stored, a newer one replaces only its own.
+    day = "2025-05-01.csv"
+    path = str(tmp_path / "archive")
+    first = [
+        (f"in/run=2/P/KRV/{day}", dt.datetime(2025, 5, 4), b"krv"), (f"in/run=2/P/LUM/{day}", dt.datetime(2025, 5, 4), b"lum"),
+    ]
+    ff.write_archive(_files(spark, first), path)
+
+    def stored():
+        rows = ff.read_archive(_files(spark, first), path).collect()
+        return sorted((r.country_id, bytes(r.content), r.path) for r in rows)
+
+    before = stored()
+    assert [r[:2] for r in before] == [("KRV", b"krv"), ("LUM", b"lum")]
+    ff.write_archive(_files(spark, [(f"in/run=1/P/KRV/{day}", dt.datetime(2025, 5, 2), b"old")]), path)
+    assert stored() == before
+    ff.write_archive(_files(spark, [(f"in/run=3/P/KRV/{day}", dt.datetime(2025, 5, 6), b"new")]), path)
+    assert [r[:2] for r in stored()] == [("KRV", b"new"), ("LUM", b"lum")]
+
+
+def test_first_batch_without_a_header(spark, tmp_path):
+    # Made-up error text in place of a feed file.
+    files = _files(spark, [("in/r/P/KRV/2025-05-01.csv", dt.datetime(2025, 5, 2), b"Exceeding allowed limit.")])
+    feed_ingest.process_batch(files, 0, str(tmp_path))
+    assert feed_ingest.landed_detections(spark, str(tmp_path)).count() == 0
+    assert feed_ingest.daily_counts(spark, str(tmp_path)).count() == 0
+    assert feed_ingest.headerless_files(spark, str(tmp_path)).count() == 1
