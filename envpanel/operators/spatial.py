@@ -69,7 +69,7 @@ def _cell(v: Column, size: float) -> Column:
 
 
 def build_polygon_index(features: DataFrame, fid: str, cell_size: float = 0.05) -> tuple[DataFrame, DataFrame]:
-    """The cell index ``(cell_x, cell_y, fid)`` and edge bands ``(fid, band, edges)``."""
+    """The cell index ``(cell_x, cell_y, fid)`` and edge bands ``(fid, band, parts)``, an array of edges for each part."""
     rg = rings(features, [fid])
     exterior = rg.where(F.col("ring_no") == 0)
     cells = exterior.select(
@@ -78,7 +78,7 @@ def build_polygon_index(features: DataFrame, fid: str, cell_size: float = 0.05)
         F.sequence(_cell(F.col("min_lat"), cell_size), _cell(F.col("max_lat"), cell_size)).alias("__ys"),
     ).select(fid, "cell_x", F.explode("__ys").alias("cell_y")).distinct()
     edges = rg.where(F.size("ring") >= 2).select(
-        fid,
+        fid, "part_no",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.size("ring") - 2),
@@ -91,8 +91,9 @@ def build_polygon_index(features: DataFrame, fid: str, cell_size: float = 0.05)
     )
     lo = _cell(F.least(F.col("e.y1"), F.col("e.y2")), cell_size)
     hi = _cell(F.greatest(F.col("e.y1"), F.col("e.y2")), cell_size)
-    banded = edges.select(fid, "e", F.explode(F.sequence(lo, hi)).alias("band"))
-    bands = banded.groupBy(fid, "band").agg(F.collect_list("e").alias("edges"))
+    banded = edges.select(fid, "part_no", "e", F.explode(F.sequence(lo, hi)).alias("band"))
+    by_part = banded.groupBy(fid, "part_no", "band").agg(F.collect_list("e").alias("edges"))
+    bands = by_part.groupBy(fid, "band").agg(F.collect_list("edges").alias("parts"))
     return cells, bands
 
 
@@ -126,13 +127,11 @@ def build_cell_index(features: DataFrame, fid: str, cell_size: float = 0.05) ->
     """
     cells, bands = build_polygon_index(features, fid, cell_size)
     joined = cells.join(bands, (cells[fid] == bands[fid]) & (cells["cell_y"] == bands["band"])).select(
-        cells[fid].alias(fid), "cell_x", "cell_y", "edges"
+        cells[fid].alias(fid), "cell_x", "cell_y", "parts"
     )
     left = F.col("cell_x").cast("double") * F.lit(cell_size)
-    return joined.select(
-        fid, "cell_x", "cell_y",
-        F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= left - F.lit(cell_size * 1e-9)).alias("edges"),
-    )
+    near = lambda e: F.greatest(e["x1"], e["x2"]) >= left - F.lit(cell_size * 1e-9)
+    return joined.select(fid, "cell_x", "cell_y", F.transform("parts", lambda part: F.filter(part, near)).alias("parts"))
 
 
 def points_in_polygons(
@@ -141,6 +140,7 @@ def points_in_polygons(
 ) -> DataFrame:
     """Every (point row, containing feature) pair; points in no feature drop out.
 
+    A point in several overlapping parts of a feature matches it once.
     Points with a NULL coordinate never match.  A point on an edge shared by
     two features matches both.  ``feature_columns`` are copied from the
     feature onto each match.  The points are never shuffled when the cell
@@ -156,4 +156,4 @@ def points_in_polygons(
     cand = located.join(
         index.withColumnRenamed("cell_x", "__cx").withColumnRenamed("cell_y", "__cy"), ["__cx", "__cy"]
     )
-    return cand.where(contains(F.col("edges"), x, y)).drop("edges", "__cx", "__cy")
+    return cand.where(F.exists("parts", lambda part: contains(part, x, y))).drop("parts", "__cx", "__cy")

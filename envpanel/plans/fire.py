@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from envpanel.functions.calendar import day_range, first_iso_date, hhmm_timestamp, week_starting_monday
 from envpanel.functions.columns import strict_float
 from envpanel.operators.spatial import points_in_polygons, rings
-from envpanel.session import read_table
+from envpanel.session import read_table, scratch_path, write_and_read
 from envpanel.sources.profiles import publish_view
 
 # The fifteen detection columns of a feed file, in header order.
@@ -130,6 +130,7 @@ def all_province_daily_hotspots(spark: SparkSession, base: str) -> DataFrame:
     daily = matched.groupBy("shape_id", F.to_date("acq_datetime").alias("date")).agg(
         F.count(F.lit(1)).alias("count_hotspots"), F.sum(F.col("frp").cast("double")).alias("frp_sum")
     )
+    daily = write_and_read(daily, scratch_path(spark, "province_days"))
     span = daily.agg(F.min("date").alias("__lo"), F.max("date").alias("__hi")).withColumn("__k", F.lit(1))
     grid = feats.select("shape_id", "shape_name", F.lit(1).alias("__k")).join(F.broadcast(span), "__k")
     grid = grid.select("shape_id", "shape_name", F.explode(day_range(F.col("__lo"), F.col("__hi"))).alias("date"))

@@ -126,3 +126,12 @@ def test_assignment_matches_brute_force(spark, small, assignment_case, cell):
     got = sorted((r.x, r.y, r.fid) for r in points_in_polygons(df, "x", "y", fdf, "fid", cell_size=cell).collect())
     assert len(want) > 100
     assert got == want
+
+
+def test_point_in_overlapping_parts_matches_once(spark):
+    square = lambda x: [[[x, 0.0], [x + 2, 0.0], [x + 2, 2.0], [x, 2.0], [x, 0.0]]]
+    shape = json.dumps({"type": "MultiPolygon", "coordinates": [square(0.0), square(1.0)]})
+    features = spark.createDataFrame([("f", shape)], "fid string, geometry string")
+    points = spark.createDataFrame([(0.5, 1.0), (1.5, 1.0), (2.5, 1.0), (3.5, 1.0)], "x double, y double")
+    found = points_in_polygons(points, "x", "y", features, "fid", cell_size=0.5)
+    assert sorted(r.x for r in found.collect()) == [0.5, 1.5, 2.5]
