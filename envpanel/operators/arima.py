@@ -76,8 +76,9 @@ def arima_fit(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
                    n_obs=max(len(y) - d, 0), status=status)
         if status == "ok":
             w = arma.difference(y, d)
-            phi, theta, sigma2, llf = arma.fit_arma(w, p, q)
+            phi, theta, sigma2, llf, converged = arma.fit_arma(w, p, q)
             k = p + q + 1
+            row.update(status="ok" if converged else "not converged")
             row.update(ar=[float(x) for x in phi], ma=[float(x) for x in theta], sigma2=float(sigma2),
                        log_likelihood=float(llf), aic=-2 * llf + 2 * k, bic=-2 * llf + k * math.log(len(w)))
         return pd.DataFrame([row])
@@ -99,7 +100,7 @@ def arima_forecast(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
         pdf, y = _series(pdf, time_col, value_col)
         if _status(y) != "ok":
             return pd.DataFrame(columns=[f.name for f in schema.fields])
-        phi, theta, _, _ = arma.fit_arma(arma.difference(y, d), p, q)
+        phi, theta, *_ = arma.fit_arma(arma.difference(y, d), p, q)
         fc = arma.forecast(y, d, phi, theta, steps)
         last = pd.Timestamp(pdf[time_col].iloc[-1])
         out = pd.DataFrame({
@@ -138,9 +139,10 @@ def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, val
         status = _status(y)
         aic = None
         if status == "ok":
-            _, _, _, llf = arma.fit_arma(arma.difference(y, d), p, q)
+            _, _, _, llf, converged = arma.fit_arma(arma.difference(y, d), p, q)
             if math.isfinite(llf):
                 aic = -2 * llf + 2 * (p + q + 1)
+                status = "ok" if converged else "not converged"
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(p=p, d=d, q=q, aic=aic, status=status)
         return pd.DataFrame([row])
@@ -150,12 +152,13 @@ def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, val
     fits = _spread(rows, order_keys).groupBy(*order_keys).applyInPandas(fit_one, schema)
     rank = F.struct(F.round("aic", 9).alias("a"), (F.col("p") + F.col("d") + F.col("q")).alias("s"), "p", "d")
     best = fits.groupBy(*keys).agg(
-        F.min_by(F.struct("p", "d", "q", "aic"), F.when(F.col("aic").isNotNull(), rank)).alias("__b"),
+        F.min_by(F.struct("p", "d", "q", "aic", "status"), F.when(F.col("aic").isNotNull(), rank)).alias("__b"),
         F.first("status").alias("status"),
     )
     return best.select(
         *keys, F.col("__b.p").alias("p"), F.col("__b.d").alias("d"), F.col("__b.q").alias("q"),
-        F.col("__b.aic").alias("aic"), "status",
+        F.col("__b.aic").alias("aic"),
+        F.coalesce("__b.status", "status").alias("status"),
     )
 
 
@@ -187,7 +190,7 @@ def arima_backtest(df: DataFrame, keys: Sequence[str], time_col: str, value_col:
             cut = n - j * horizon
             if cut < max(min_train, MIN_LENGTH):
                 continue
-            phi, theta, _, _ = arma.fit_arma(arma.difference(y[:cut], d), p, q)
+            phi, theta, *_ = arma.fit_arma(arma.difference(y[:cut], d), p, q)
             fc = arma.forecast(y[:cut], d, phi, theta, horizon)
             for h in range(1, horizon + 1):
                 if cut + h - 1 >= n:

@@ -8,12 +8,13 @@ These run on one short series at a time (one group of ``applyInPandas``):
   1980), with the innovation variance concentrated out;
 * stationarity and invertibility are enforced by mapping unconstrained
   values through partial autocorrelations (Monahan 1984; Jones 1980);
-* the likelihood is maximised with a Nelder-Mead simplex.
+* the likelihood is maximised with a Nelder-Mead simplex from several starting points.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 
@@ -162,10 +163,17 @@ def _filter_general(w, phi, theta):
     return ssum, logsum, a
 
 
+# Unconstrained values of each coefficient whose combinations a fit starts from.
+STARTS = (-1.0, 1.0)
+
+
 def loglike(w, phi, theta):
     """Exact log-likelihood with sigma2 at its maximum; returns (llf, sigma2)."""
     n = len(w)
-    ssum, logsum, _ = filter_series(w, phi, theta)
+    try:
+        ssum, logsum, _ = filter_series(w, phi, theta)
+    except np.linalg.LinAlgError:  # a root on the unit circle: no stationary state
+        return -math.inf, math.nan
     if not math.isfinite(ssum) or ssum <= 0:
         return -math.inf, math.nan
     sigma2 = ssum / n
@@ -174,21 +182,23 @@ def loglike(w, phi, theta):
 
 
 def nelder_mead(f, x0, step=0.5, max_iter=600, xatol=1e-7, fatol=1e-9):
-    """Minimise f from x0 with the Nelder-Mead simplex method."""
+    """Minimise f from x0 with the Nelder-Mead simplex method: the best point, its value and whether it converged."""
     n = len(x0)
     if n == 0:
-        return np.zeros(0), f(np.zeros(0))
+        return np.zeros(0), f(np.zeros(0)), True
     pts = [np.asarray(x0, float)]
     for i in range(n):
         e = np.array(x0, float)
         e[i] += step
         pts.append(e)
     vals = [f(p) for p in pts]
+    converged = False
     for _ in range(max_iter):
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= fatol and max(np.max(np.abs(p - pts[0])) for p in pts[1:]) <= xatol:
+            converged = True
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
@@ -215,11 +225,15 @@ def nelder_mead(f, x0, step=0.5, max_iter=600, xatol=1e-7, fatol=1e-9):
                     pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
                     vals[i] = f(pts[i])
     best = int(np.argmin(vals))
-    return pts[best], vals[best]
+    return pts[best], vals[best], converged
 
 
-def fit_arma(w, p: int, q: int):
-    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf)."""
+def fit_arma(w, p: int, q: int, starts: tuple[float, ...] = STARTS):
+    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf, converged).
+
+    The likelihood can have several peaks, and the highest is often far from
+    the likeliest start, so the search runs from every combination of ``starts``.
+    """
     w = [float(x) for x in w]
 
     def unpack(u):
@@ -232,11 +246,13 @@ def fit_arma(w, p: int, q: int):
         llf, _ = loglike(w, phi, theta)
         return -llf if math.isfinite(llf) else 1e300
 
-    u, _ = nelder_mead(objective, np.zeros(p + q))
-    u, _ = nelder_mead(objective, u, step=0.1)
+    rough = {"xatol": 1e-2, "fatol": 1e-3}
+    u, _, _ = min((nelder_mead(objective, u, **rough) for u in product(starts, repeat=p + q)), key=lambda found: found[1])
+    u, _, _ = nelder_mead(objective, u)
+    u, _, converged = nelder_mead(objective, u, step=0.1)
     phi, theta = unpack(u)
     llf, sigma2 = loglike(w, phi, theta)
-    return phi, theta, sigma2, llf
+    return phi, theta, sigma2, llf, converged
 
 
 def difference(y, d: int):

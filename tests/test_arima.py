@@ -6,6 +6,7 @@ import pytest
 
 from envpanel.operators import arma
 from envpanel.operators.arima import arima_fit, arima_forecast, arima_order_selection
+from envpanel.plans import climate
 
 
 def _simulate(phi, theta, n, seed, sigma=1.0):
@@ -83,3 +84,12 @@ def test_forecast_dates_and_statuses(spark):
     assert sorted(r.date for r in fc) == [start + dt.timedelta(days=7 * (39 + h)) for h in (1, 2, 3)]
     sel = {r.k: r for r in arima_order_selection(df, ["k"], "d", "y", 1, 1, 1).collect()}
     assert sel["gap"].status == "gaps" and sel["short"].status == "short" and sel["ok"].p is not None
+
+
+def test_fit_finds_the_highest_of_several_peaks(spark, data_root):
+    panel = climate.weekly_climate_disease_panel(spark, f"{data_root}/sf0.1")
+    rows = panel.where("adm3_pcode = 'ZR0900004003'").orderBy("date").select("dengue_cases").collect()
+    changes = arma.difference([r.dengue_cases for r in rows], 1)
+    aic = lambda fit: -2 * fit[3] + 8
+    assert aic(arma.fit_arma(changes, 1, 2)) <= 1159.74
+    assert aic(arma.fit_arma(changes, 1, 2, starts=(0.0,))) > 1159.8
