@@ -33,7 +33,7 @@ CUTS = [
     )
 ]
 #: Parts that a worker remembers; later new ones are merged in each batch that holds them.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 class PieceBpe:
@@ -46,43 +46,43 @@ class PieceBpe:
         self.pieces = {library.id_to_piece(i): i for i in ordinary}
         scores = sorted({library.get_score(i) for i in ordinary}, reverse=True)
         places = {score: rank for rank, score in enumerate(scores)}
-        self.ranks = {piece: places[library.get_score(i)] for piece, i in self.pieces.items()}
+        # An entry of the agenda holds a pair's rank, its left position and its length, in this order of weight.
+        self.weights = {piece: (places[library.get_score(i)] << 48) + len(piece) for piece, i in self.pieces.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if len({*self.bytes}) < 256:
             raise ValueError("a vocabulary with byte pieces is needed")
         self.parts = next(cut for cut in CUTS if all(len(cut(piece)) == 1 for piece in self.pieces))
-        self.surfaces = [b""] * size
+        surfaces = [b""] * size
         for piece, i in self.pieces.items():
-            self.surfaces[i] = piece.replace(SPACE, " ").encode()
+            surfaces[i] = piece.replace(SPACE, " ").encode()
         for value, i in enumerate(self.bytes):
-            self.surfaces[i] = bytes([value])
+            surfaces[i] = bytes([value])
+        self.surfaces = np.frombuffer(b"".join(surfaces), np.uint8)
+        self.surface_lengths = np.fromiter(map(len, surfaces), np.int64, size)
+        self.surface_starts = np.cumsum(self.surface_lengths) - self.surface_lengths
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, part: str) -> tuple[int, ...]:
         """Ids of one part of a text, by repeatedly joining the best-scored adjacent pair."""
-        ranks, symbols, end = self.ranks, list(part), len(part)
+        weight, symbols, end = self.weights.get, list(part), len(part)
         left, right = list(range(-1, end - 1)), list(range(1, end + 1))
-        # An entry holds the pair's rank, its left position and its length, in this order of weight.
-        agenda = [
-            (ranks[pair] << 64) + (i << 32) + 2
-            for i, pair in enumerate(map(str.__add__, part, part[1:])) if pair in ranks
-        ]
+        agenda = [w + (i << 16) for i, pair in enumerate(map(str.__add__, part, part[1:])) if (w := weight(pair))]
         heapq.heapify(agenda)
         while agenda:
             entry = heapq.heappop(agenda)
-            i = entry >> 32 & 0xFFFFFFFF
+            i = entry >> 16 & 0xFFFFFFFF
             if not symbols[i] or (j := right[i]) == end:
                 continue
             joined = symbols[i] + symbols[j]
-            if len(joined) != entry & 0xFFFFFFFF:
+            if len(joined) != entry & 0xFFFF:
                 continue  # one of the two has been joined to another symbol meanwhile
             symbols[i], symbols[j], right[i] = joined, "", (after := right[j])
             if after < end:
                 left[after] = i
-                if (pair := joined + symbols[after]) in ranks:
-                    heapq.heappush(agenda, (ranks[pair] << 64) + (i << 32) + len(pair))
-            if (before := left[i]) >= 0 and (pair := symbols[before] + joined) in ranks:
-                heapq.heappush(agenda, (ranks[pair] << 64) + (before << 32) + len(pair))
+                if w := weight(joined + symbols[after]):
+                    heapq.heappush(agenda, w + (i << 16))
+            if (before := left[i]) >= 0 and (w := weight(symbols[before] + joined)):
+                heapq.heappush(agenda, w + (before << 16))
         ids = []
         for symbol in filter(None, symbols):
             if symbol in self.pieces:
@@ -118,10 +118,10 @@ class PieceBpe:
         ends = before[np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of ids: their surfaces joined, without the space that encoding puts in front."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+        places = gather(self.surface_starts, self.surface_lengths, ids)
+        return self.surfaces[places].tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
@@ -156,6 +156,7 @@ def with_decoded_text(df: DataFrame, model: bytes, ids: str = "ids", out: str =
 
     def start():
         bpe = _loaded(shared.value)
-        return lambda batch: [pa.array([None if i is None else bpe.decode(i) for i in batch.column(ids).to_pylist()], pa.string())]
+        decoded = lambda row: bpe.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None
+        return lambda batch: [pa.array(map(decoded, batch.column(ids)), pa.string())]
 
     return add_columns(df, {out: "string"}, start)
