@@ -240,54 +240,48 @@ def _kurtosis_z(b2: Column, n: Column) -> Column:
 
 
 def ols_residual_diagnostics(
-    df: DataFrame, solved: DataFrame, keys: Sequence[str], order: Sequence[str],
-    y: str, x1: str, x2: str, series: str,
+    df: DataFrame, fit: DataFrame, order: Sequence[str], y: str, x1: str, x2: str, series: str,
 ) -> DataFrame:
-    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus test and condition number.
+    """Durbin-Watson, skew, kurtosis, Jarque-Bera, omnibus test and condition number of one regression.
 
-    Residuals are computed per row with the group's coefficients (a join on
-    the group keys with the one-row-per-group fit).  The Durbin-Watson sum
-    runs over rows ordered by ``order`` across series boundaries: differences
-    within a series come from ``lag`` over a per-series window, and the terms
-    between neighbouring series from a one-row-per-series table.
+    ``fit`` is the single row that ``ols_solve`` gives for all rows of ``df``;
+    it is sent to the rows. The Durbin-Watson sum runs over rows ordered by
+    ``order`` across series boundaries: differences within a series come from
+    ``lag``, those between neighbouring series from one row per series. All
+    figures are NULL without a fit.
     """
-    rows = df.where(F.col(y).isNotNull() & F.col(x1).isNotNull() & F.col(x2).isNotNull())
-    coef = solved.select(*keys, "b0", "b1", "b2")
-    res = rows.join(coef, list(keys)).select(
-        *keys, *order,
-        (F.col(y).cast("double") - F.col("b0") - F.col("b1") * F.col(x1).cast("double")
-         - F.col("b2") * F.col(x2).cast("double")).alias("e"),
-    )
-    within = Window.partitionBy(*keys, series).orderBy(*[o for o in order if o != series])
-    diffs = res.withColumn("__d", F.col("e") - F.lag("e").over(within))
-    per_series = diffs.groupBy(*keys, series).agg(
-        F.sum(F.col("__d") * F.col("__d")).alias("__dd"),
-        F.min_by("e", F.struct(*[F.col(o) for o in order if o != series])).alias("__first"),
-        F.max_by("e", F.struct(*[F.col(o) for o in order if o != series])).alias("__last"),
-    )
-    across = Window.partitionBy(*keys).orderBy(series)
-    per_series = per_series.withColumn("__gap", F.col("__first") - F.lag("__last").over(across))
-    dw_num = per_series.groupBy(*keys).agg(
-        (F.coalesce(F.sum("__dd"), F.lit(0.0)) + F.coalesce(F.sum(F.col("__gap") * F.col("__gap")), F.lit(0.0))).alias("__num")
-    )
-    moments = res.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(F.col("e") * F.col("e")).alias("__ee"),
-        F.skewness("e").alias("skew"), (F.kurtosis("e") + 3.0).alias("kurtosis"),
+    c = F.col
+    rows = df.where(c(y).isNotNull() & c(x1).isNotNull() & c(x2).isNotNull())
+    one_fit = fit.select(F.struct("b0", "b1", "b2", "n", "m1", "m2", "s11", "s12", "s22").alias("fit"))
+    fitted = c("fit.b0") + c("fit.b1") * c(x1).cast("double") + c("fit.b2") * c(x2).cast("double")
+    res = rows.crossJoin(F.broadcast(one_fit)).select(*order, "fit", (c(y).cast("double") - fitted).alias("e"))
+    inner = [o for o in order if o != series]
+    step = c("e") - F.lag("e").over(Window.partitionBy(series).orderBy(*inner))
+    per_series = res.withColumn("step", step).groupBy(series).agg(
+        F.any_value("fit").alias("fit"), F.sum(c("step") * c("step")).alias("steps"),
+        F.min_by("e", F.struct(*inner)).alias("first"), F.max_by("e", F.struct(*inner)).alias("last"),
+        *[F.sum(F.pow("e", F.lit(k))).alias(f"e{k}") for k in (2, 3, 4)],
     )
-    out = moments.join(dw_num, list(keys)).join(
-        solved.select(*keys, "n", "m1", "m2", "s11", "s12", "s22"), list(keys)
+    gap = c("first") - F.lag("last").over(Window.orderBy(series))
+    # Residuals of a regression with a constant have mean 0, so these sums are their central moments.
+    total = per_series.withColumn("gap", gap).agg(
+        F.any_value("fit").alias("fit"), *[F.sum(f"e{k}").alias(f"e{k}") for k in (2, 3, 4)],
+        (F.coalesce(F.sum("steps"), F.lit(0.0)) + F.coalesce(F.sum(c("gap") * c("gap")), F.lit(0.0))).alias("steps"),
+    ).select("fit.*", "e2", "e3", "e4", "steps")
+    n = F.when(c("n") > 3, c("n").cast("double"))
+    out = total.select(
+        "*", F.try_divide(c("steps"), c("e2")).alias("durbin_watson"),
+        F.try_divide(F.sqrt(n) * c("e3"), F.pow("e2", F.lit(1.5))).alias("skew"),
+        F.try_divide(n * c("e4"), c("e2") * c("e2")).alias("kurtosis"),
     )
-    n = F.col("__n").cast("double")
-    jb = n / 6.0 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3.0) * (F.col("kurtosis") - 3.0) / 4.0)
-    k2 = F.pow(_skew_z(F.col("skew"), n), 2) + F.pow(_kurtosis_z(F.col("kurtosis"), n), 2)
-    c = F.col
+    jb = n / 6.0 * (c("skew") * c("skew") + (c("kurtosis") - 3.0) * (c("kurtosis") - 3.0) / 4.0)
+    k2 = F.pow(_skew_z(c("skew"), n), 2) + F.pow(_kurtosis_z(c("kurtosis"), n), 2)
     sx1, sx2 = n * c("m1"), n * c("m2")
     xx11 = c("s11") + n * c("m1") * c("m1")
     xx12 = c("s12") + n * c("m1") * c("m2")
     xx22 = c("s22") + n * c("m2") * c("m2")
     return out.select(
-        *keys,
-        (c("__num") / c("__ee")).alias("durbin_watson"), "skew", "kurtosis",
+        "durbin_watson", "skew", "kurtosis",
         jb.alias("jarque_bera"), F.exp(-jb / 2.0).alias("jb_p_value"),
         k2.alias("omnibus"), F.exp(-k2 / 2.0).alias("omnibus_p_value"),
         condition_number_3x3(n, sx1, sx2, xx11, xx12, xx22).alias("condition_number"),

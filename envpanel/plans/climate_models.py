@@ -95,10 +95,7 @@ def pooled_dengue_ols_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     """Residual diagnostics of the pooled dengue regression, rows ordered by city then date."""
     panel = _pooled(weekly_climate_disease_panel(spark, base))
     solved = ols_solve(ols_moments(panel, ["__all"], "dengue_cases", "tave", "pr"))
-    diag = ols_residual_diagnostics(
-        panel, solved, ["__all"], ["adm3_pcode", "date"], "dengue_cases", "tave", "pr", "adm3_pcode"
-    )
-    return diag.drop("__all")
+    return ols_residual_diagnostics(panel, solved, ["adm3_pcode", "date"], "dengue_cases", "tave", "pr", "adm3_pcode")
 
 
 def disease_pooled_ols(spark: SparkSession, base: str) -> DataFrame:

@@ -56,21 +56,22 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
     The row count is an ``observe`` metric, filled in as a side effect when
     the returned DataFrame is next fully evaluated, so recording it costs no
-    extra pass; ``recorded_row_count(name)`` reads it afterwards.  A lazy
+    extra pass; ``recorded_row_count(name)`` reads it afterwards.  The view
+    itself is not observed, so filters on it reach the file scan.  A lazy
     ten-row preview with dates as text is published as ``<name>_preview``.
     """
     from pyspark.sql import Observation
 
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("row_count"))
-    observed.createOrReplaceTempView(name)
+    df.createOrReplaceTempView(name)
     preview(df).createOrReplaceTempView(f"{name}_preview")
     _RECORDED[name] = obs
     return observed
 
 
 def recorded_row_count(name: str) -> int | None:
-    """Row count observed the last time the published view ``name`` was evaluated."""
+    """Row count observed when the DataFrame published as ``name`` was first evaluated."""
     obs = _RECORDED.get(name)
     if obs is None:
         return None

@@ -138,6 +138,14 @@ def test_published_view_records_count_and_preview(spark, small):
     assert len(prev) == 10 and isinstance(prev[0].date, str)
 
 
+def test_filters_on_published_views_reach_the_scan(spark, small):
+    from envpanel.plans import fire
+
+    fire.fire_clean(spark, small)
+    plan = spark.table("fire_clean").where("country_id = 'KRV'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(country_id,KRV)" in plan
+
+
 def test_links_in_awkward_markup(spark):
     # Made-up markup for the test.
     page = (

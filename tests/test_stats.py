@@ -9,7 +9,7 @@ from tests.numpy_distributions import t_quantiles, t_two_sided_p_values
 from envpanel.operators.decompose import seasonal_decompose
 from envpanel.operators.stats import (
     correlation_matrix, correlation_of_columns, grouped_describe, lagged_correlation,
-    ols_fit_summary, ols_moments, ols_solve, ols_terms, trendline,
+    ols_fit_summary, ols_moments, ols_residual_diagnostics, ols_solve, ols_terms, trendline,
 )
 
 
@@ -168,3 +168,27 @@ def test_multiplicative_decomposition_of_zeros(spark):
     df = spark.createDataFrame([("k", i, 0.0 if i < 8 else 1.0) for i in range(16)], "k string, t int, x double")
     rows = seasonal_decompose(df, ["k"], "t", "x", 4, "multiplicative").collect()
     assert len(rows) == 16 and {(r.status, r.trend, r.seasonal, r.resid) for r in rows} == {("nonpositive", None, None, None)}
+
+
+def test_residual_diagnostics_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"s{i % 3}", i // 3, *map(float, rng.normal(5, 2, 2)), float(rng.exponential(3))) for i in range(90)]
+    schema = "s string, t int, a double, b double, y double"
+
+    def diagnostics(data):
+        df = spark.createDataFrame(data, schema)
+        fit = ols_solve(ols_moments(df, [], "y", "a", "b"))
+        return ols_residual_diagnostics(df, fit, ["s", "t"], "y", "a", "b", "s")
+
+    found = diagnostics([*rows, ("s1", 99, None, 1.0, 1.0)])
+    assert "CartesianProduct" not in found._jdf.queryExecution().executedPlan().toString()
+    table = np.array([r[2:] for r in sorted(rows)])
+    x = np.column_stack([np.ones(len(table)), table[:, :2]])
+    e = table[:, 2] - x @ np.linalg.lstsq(x, table[:, 2], rcond=None)[0]
+    skew, kurtosis = (np.mean(e**k) / np.mean(e**2) ** (k / 2) for k in (3, 4))
+    r = found.first()
+    assert r.durbin_watson == pytest.approx(np.sum(np.diff(e) ** 2) / np.sum(e**2))
+    assert (r.skew, r.kurtosis) == pytest.approx((skew, kurtosis))
+    assert r.jarque_bera == pytest.approx(len(e) / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4))
+    assert r.condition_number == pytest.approx(np.linalg.cond(x))
+    assert set(diagnostics(rows[:2]).first()) == {None}
