@@ -1,4 +1,4 @@
-"""Calendar resampling: daily and weekly buckets, gap filling, first labels."""
+"""Regular series: gap filling and first labels."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envpanel.functions.calendar import week_ending_monday
-
 
 def densify(df: DataFrame, keys: Sequence[str], time_col: str, step_days: int = 1) -> DataFrame:
     """Insert the missing periods between each series' first and last date.
@@ -44,28 +42,3 @@ def densify(df: DataFrame, keys: Sequence[str], time_col: str, step_days: int =
 def first_non_null(value: str, order: str) -> Column:
     """The value of the earliest row (by ``order``) whose value is not NULL."""
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-
-
-def resample_daily(
-    df: DataFrame, keys: Sequence[str], time_col: str, aggs: Sequence[Column]
-) -> DataFrame:
-    """Aggregate rows per key and calendar day, then insert missing days."""
-    daily = df.groupBy(*keys, F.to_date(time_col).alias(time_col)).agg(*aggs)
-    return densify(daily, keys, time_col, 1)
-
-
-def resample_weekly(
-    df: DataFrame, keys: Sequence[str], time_col: str, aggs: Sequence[Column]
-) -> DataFrame:
-    """Aggregate per key and Tuesday-to-Monday week labelled by its Monday.
-
-    Empty weeks between a series' first and last week are inserted with NULL
-    aggregates; callers coalesce sums to 0.
-    """
-    weekly = df.groupBy(*keys, week_ending_monday(F.col(time_col)).alias(time_col)).agg(*aggs)
-    return densify(weekly, keys, time_col, 7)
-
-
-def future_dates(last: Column, step: Column, step_days: int) -> Column:
-    """Date ``step`` periods of ``step_days`` after ``last``."""
-    return F.date_add(last, step * F.lit(step_days))
