@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from envpanel.llm.arrow import add_columns, prepare_workers
 from envpanel.session import scratch_path, write_and_read
 
-#: Neighbours that a node keeps, and rounds in which they are improved.
-NEIGHBOURS, ROUNDS = 20, 4
+#: Neighbours that a node keeps. They are improved until a round changes no more than this share of them;
+#: each round changes about half as many as the one before.
+NEIGHBOURS, FEW = 20, 0.01
 #: Orders of the vectors, by random directions, that give first neighbours, and rows compared at once in each.
 ORDERS, CHUNK_ROWS = 4, 256
-#: Nodes that a query keeps in sight, and steps that it takes.
-BEAM, STEPS = 250, 8
+#: Nodes that a query keeps in sight. It goes on until it has looked around each of them.
+BEAM = 250
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -114,15 +115,18 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         found = ordered.sortWithinPartitions(f"order_{number}").mapInArrow(in_chunks, schema)
         graph = found if graph is None else graph.union(found)
     graph = _stored(_best(graph.distinct(), "a", NEIGHBOURS, "b"), "graph")
-    for _ in range(ROUNDS):
+    while True:
         worst = graph.groupBy("a").agg(F.when(F.count("*") < NEIGHBOURS, -1.5).otherwise(F.min("score")).alias("worst"))
         known = nodes.select(F.col("id").alias("a"), "code").join(worst, "a", "left").fillna(-1.5, ["worst"])
         members = both_ways(graph).join(known.withColumnRenamed("a", "b"), "b")
         groups = members.groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("id"), "code", "worst")).alias("members"))
         found = groups.select("members").mapInArrow(in_groups, schema)
-        best = graph.union(found).groupBy("a", "b").agg(F.max("score").alias("score"))
-        graph = _stored(_best(best, "a", NEIGHBOURS, "b"), "graph")
-    return graph
+        both = graph.withColumn("new", F.lit(0)).union(found.withColumn("new", F.lit(1)))
+        best = both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        improved = _stored(_best(best, "a", NEIGHBOURS, "b"), "graph")
+        graph, count = improved.drop("new"), improved.agg(F.count("*").alias("all"), F.coalesce(F.sum("new"), F.lit(0)).alias("new")).first()
+        if count["new"] <= FEW * count["all"]:
+            return graph
 
 
 def both_ways(graph: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> Data
     codes = nodes.select(F.col("id").alias("node"), "code")
     own = queries.join(nodes, "id").select(F.col("id").alias("query"), F.col("code").alias("own"))
     seen = queries.select(F.col("id").alias("query"), F.col("id").alias("node"), F.lit(1.0).alias("score"), F.lit(False).alias("done"))
-    for _ in range(STEPS):
+    while not seen.where("not done").isEmpty():
         ahead = seen.where("not done").join(edges, "node").select("query", F.col("next").alias("node")).distinct()
         ahead = ahead.join(seen.select("query", "node"), ["query", "node"], "left_anti")
         scored = add_columns(ahead.join(codes, "node").join(own, "query"), {"score": "double"}, lambda: similarity, ["own", "code"])

@@ -36,3 +36,13 @@ def test_odd_vectors(spark):
     ]
     assert abs(found[3].score - 0.6) < 1e-7
     assert neighbours.nearest_neighbours(spark.createDataFrame([], VECTORS), F.col("vec_id") == 0, 3).count() == 0
+
+
+def test_search_goes_on_until_nothing_new_is_near(spark):
+    count = 12
+    angles = np.linspace(0, 1.5, count)
+    codes = np.rint(127 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).astype(np.int8)
+    nodes = spark.createDataFrame([(i, bytearray(c.tobytes())) for i, c in enumerate(codes)], "id long, code binary")
+    chain = spark.createDataFrame([(i, i + 1, 0.9) for i in range(count - 1)], "a long, b long, score double")
+    reached = neighbours.search_graph(chain, nodes, nodes.where("id = 0").select("id"))
+    assert {r.node for r in reached.collect()} == set(range(count))
