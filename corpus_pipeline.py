@@ -30,9 +30,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and all without an id."""
     groups = near_duplicates.near_duplicate_components(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

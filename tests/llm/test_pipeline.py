@@ -1,5 +1,6 @@
 import corpus_pipeline
 from envpanel.session import read_table
+from tests.llm.rows import documents
 
 
 def test_each_stage_keeps_the_columns_and_most_documents(spark, small):
@@ -13,3 +14,11 @@ def test_each_stage_keeps_the_columns_and_most_documents(spark, small):
         assert 0.7 * before < docs.count() <= before, name
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert encoded.count() == docs.count() and encoded.where("n_tokens = 0 or size(ids) != n_tokens").isEmpty()
+
+
+def test_documents_without_an_id_are_kept(spark, small):
+    docs = documents(spark, ["one two three four", "one two three four", "five six seven eight"])
+    docs = docs.unionByName(documents(spark, ["nine ten eleven twelve"]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "score"))
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small).collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 2]
+    assert [r.text for r in kept if r.doc_id is None] == ["nine ten eleven twelve"]
