@@ -43,9 +43,11 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with its id, language and source."""
+    """Token ids of each document, with its id, language and source, and a digest of the text decoded from them."""
     model = sentence_pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
-    return sentence_pieces.with_piece_ids(docs, model).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    decoded = sentence_pieces.with_decoded_text(sentence_pieces.with_piece_ids(docs, model), model)
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", digest)
 
 
 STAGES = [

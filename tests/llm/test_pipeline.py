@@ -1,3 +1,5 @@
+import hashlib
+
 import corpus_pipeline
 from envpanel.session import read_table
 from tests.llm.rows import documents
@@ -22,3 +24,8 @@ def test_documents_without_an_id_are_kept(spark, small):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 2]
     assert [r.text for r in kept if r.doc_id is None] == ["nine ten eleven twelve"]
+
+
+def test_ids_are_decoded_again(spark, small):
+    row = corpus_pipeline.encode_documents(spark, documents(spark, ["plain words"]), small).first()
+    assert row.decoded_sha256 == hashlib.sha256(b"plain words").hexdigest()
