@@ -7,13 +7,14 @@ the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, neighbours, passages, sentence_pieces, token_files,
-    warc, word_bpe,
+    decontamination, fill_in_middle, language_id, line_dedup, merkle, near_duplicates, neighbours, passages,
+    sentence_pieces, text_scores, token_files, warc, word_bpe,
 )
 from envpanel.session import read_table, scratch_path
 
@@ -28,6 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _bucket(key: str, n: int) -> Column:
+    """One of ``n`` buckets for each key, by the CRC-32 of its decimal text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % n
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of every document, learnt from a labelled part; the held-out rest measures accuracy."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
@@ -119,3 +125,33 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every fiftieth one."""
     vectors = read_table(spark, base, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def documents_for_infilling(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, its parts and digests of input and output."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    cut = fill_in_middle.fill_in_middle(docs, drop_text=True)
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a language model that has not seen the held-out seventh."""
+    docs = read_table(spark, base, "documents").select("doc_id", (_bucket("doc_id", 7) == 2).alias("held_out"), "text")
+    return text_scores.with_log_probability(docs, ~F.col("held_out"))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Hash tree over all documents, with a proof for each; a change of case in every third one must be noticed."""
+    docs = read_table(spark, base, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle.row_digest(*fields, F.col("text"))
+    changed = F.when(_bucket("doc_id", 3) == 0, merkle.row_digest(*fields, lowered)).otherwise(leaf)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), changed.alias("changed"))
+    proven = merkle.with_proofs(leaves, "doc_id", "lang", "leaf", "changed").drop("lang", "changed")
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
