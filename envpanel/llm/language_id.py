@@ -66,9 +66,10 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of a whole text."""
-        letters = _letters(text or "")
-        if not letters or not self.compressors:
+        # Fractions and raised digits count as part of a word, but not as letters.
+        if not self.compressors or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
+        letters = _letters(text)
         blocks = [letters[i : i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]
         sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self.compressors.items()}
         best, *others = sorted(sizes, key=sizes.get)
@@ -82,7 +83,8 @@ def with_language(df: DataFrame, dictionaries: dict[str, bytes], text: str = "te
 
     NULL texts and texts without a letter are ``und`` with score 0. Ties go to
     the language first in alphabetical order, with score 0. ``accepted`` is
-    false for ``und`` and for narrow margins. Columns of these names are replaced.
+    false for ``und`` and for narrow margins. Repeated rows get equal answers.
+    Columns of these names are replaced.
     """
 
     def start():

@@ -19,10 +19,10 @@ def test_odd_texts(spark):
     )
     dictionaries = language_id.language_dictionaries(labelled)
     assert sorted(dictionaries) == ["de", "en"]
-    texts = [*ODD_TEXTS, "the king and the garden", "und der König des Gartens", "12 -- 34"]
+    texts = [*ODD_TEXTS, "½", "²  12", "the king and the garden", "und der König des Gartens", "12 -- 34"]
     rows = language_id.with_language(documents(spark, texts), dictionaries).orderBy("doc_id").collect()
     assert [r.lang_pred for r in rows[:3]] == ["und"] * 3
-    assert [r.lang_pred for r in rows[-3:]] == ["en", "de", "und"]
+    assert [r.lang_pred for r in rows[-5:]] == ["und", "und", "en", "de", "und"]
     assert all(0 <= r.score <= 1 and (r.accepted or r.score < language_id.LEAST_SCORE) for r in rows)
 
 
