@@ -38,16 +38,26 @@ def _record_id(page) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def _utc_now() -> Column:
+    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def page_records(pages: DataFrame, fetched: Column | None = None) -> DataFrame:
     """One WARC record, as text, for each row of ``page_id``, ``url`` and ``html``.
 
+    ``fetched`` says when each page was fetched, as UTC text like
+    ``2025-01-31T12:00:00Z``; where it is missing, the time of writing stands.
+
     NULL pages have an empty payload; a NULL id is written as an empty one. Of pages with equal payloads of
     ``LEAST_SHARED_BYTES`` or more, the one with the largest id is a response
     and the others revisit it: they keep the HTTP head with the payload's
     length, and its digest, but not the payload.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "").alias("url"), html.alias("html"))
+    rows = pages.select(
+        "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "").alias("url"), html.alias("html"),
+        (_utc_now() if fetched is None else F.coalesce(fetched, _utc_now())).alias("date"),
+    )
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "UTF-8"))).withColumn("size", F.octet_length("html"))
     shared = (
         rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
@@ -66,6 +76,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")),
+        F.lit("\r\nWARC-Date: "), "date",
         F.lit("\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest", F.lit("\r\n"),
         F.when(revisit, refers).otherwise(""),

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ def test_each_record_is_a_member_that_can_be_read_alone(spark, tmp_path):
         record = gzip.decompress(data[place.offset : place.offset + place.length])
         assert record.startswith(b"WARC/1.1\r\n") and place.record_id.encode() in record
     assert gzip.decompress(data) == b"".join(gzip.open(f).read() for f in (tmp_path / "streams").glob("*.gz"))
+    dates = re.findall(rb"\r\nWARC-Date: (\S+)\r\n", gzip.decompress(data))
+    assert len(dates) == len(PAGES) and all(re.fullmatch(rb"20\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ", d) for d in dates)
     one = warc.read_records(index.where(F.col("record_id") == "<urn:page:5>")).first()
     assert bytes(one.payload) == b"short"
 
@@ -41,3 +44,12 @@ def test_each_record_is_a_member_that_can_be_read_alone(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.page_archives(spark, str(tmp_path)).count() == 0
+
+
+def test_time_of_fetching_null_ids_and_repeated_rows(spark, tmp_path):
+    pages = [(None, "u", LONG), (3, "u", LONG), (3, "u", LONG)]
+    records = warc.page_records(spark.createDataFrame(pages, "page_id long, url string, html string"), F.lit("2025-01-31T12:00:00Z"))
+    warc.write_archives(records, str(tmp_path / "streams"))
+    read = warc.read_records(warc.normalise_archives(spark, str(tmp_path / "streams"), str(tmp_path / "members"))).collect()
+    assert [r.record_type for r in read] == ["response"] * 3
+    assert all(b"WARC-Date: 2025-01-31T12:00:00Z" in gzip.open(f).read() for f in (tmp_path / "streams").glob("*.gz"))
