@@ -53,6 +53,23 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def multiset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that compares two tables as multisets of rows: their sizes, and rows ``added`` and ``removed``.
+
+    Every distinct row is counted with a sign, so only distinct rows are
+    shuffled. NULL equals NULL; a column that one side lacks is NULL there.
+    """
+    signed = before.withColumn("__n", F.lit(-1)).unionByName(after.withColumn("__n", F.lit(1)), allowMissingColumns=True)
+    columns = [F.col(f"`{c}`") for c in signed.columns if c != "__n"]
+    n = F.col("__n")
+    rows = signed.groupBy(*columns).agg(F.sum(n).alias("__n"), F.count_if(n < 0).alias("__old"), F.count_if(n > 0).alias("__new"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return rows.agg(
+        total("__old").alias("rows_before"), total("__new").alias("rows_after"),
+        total(F.greatest(n, F.lit(0))).alias("added"), total(F.greatest(-n, F.lit(0))).alias("removed"),
+    )
+
+
 def pivot_checked(
     df: DataFrame,
     index: Sequence[str],

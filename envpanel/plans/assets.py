@@ -2,8 +2,8 @@
 
 ``refresh_assets`` rebuilds every raw table and clean view in dependency
 order: land the delivered CSV files and the fetched feed files as raw
-tables, then publish the located and clean views on top of them, counting
-the rows of each.  A failing asset stops the run.
+tables of the session's catalog, then publish the located and clean views on
+top of them, counting the rows of each.  A failing asset stops the run.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpanel.operators.tables import multiset_changes
 from envpanel.plans.air_quality import build_air_quality_clean
 from envpanel.plans.climate import (
     build_climate_clean, build_climate_located, build_disease_clean, build_disease_located,
@@ -30,10 +31,22 @@ WORKLOAD_TABLES = [
 
 def land_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Land one delivered CSV folder as the raw table ``name`` (replacing it)."""
-    landed, _ = land_csv(spark, folder, scratch_path(spark, name), name)
+    landed, _ = land_csv(spark, folder, name)
     return landed
 
 
+def land_delivery_with_changes(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Land a delivery as the table ``name`` and report how many rows it added and removed.
+
+    One row: ``table_name``, ``rows_before`` (0 if there was no table),
+    ``rows_after``, ``added`` and ``removed``. Repeated rows count as often as
+    they occur.
+    """
+    landed, report = land_csv(spark, folder, name)
+    before = landed.limit(0) if report["before"] is None else report["before"]
+    return multiset_changes(before, landed).select(F.lit(name).alias("table_name"), "*")
+
+
 def refresh_assets(spark: SparkSession, deliveries: dict[str, str], feed_files: DataFrame) -> DataFrame:
     """Rebuild raw tables and views in dependency order; one (asset, row_count) row each.
 
@@ -43,12 +56,10 @@ def refresh_assets(spark: SparkSession, deliveries: dict[str, str], feed_files:
     counts: list[tuple[str, int]] = []
     raw = {}
     for key in ("location", "climate", "disease", "air_quality"):
-        landed, report = land_csv(spark, deliveries[key], scratch_path(spark, f"{key}_raw"), f"{key}_raw")
-        landed.createOrReplaceTempView(f"{key}_raw")
+        landed, report = land_csv(spark, deliveries[key], f"{key}_raw")
         raw[key] = landed
         counts.append((f"{key}_raw", int(report["rows"])))
     fire_raw, report = land_fire_raw(spark, feed_files, scratch_path(spark, "fire_landing"))
-    fire_raw.createOrReplaceTempView("fire_raw")
     counts.append(("fire_raw", int(report["rows"])))
     views = [
         ("climate_located_view", build_climate_located(raw["climate"], raw["location"])),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from envpanel.sources import feed_files as ff
 from envpanel.session import read_table, scratch_path, write_and_read
+from envpanel.sources.lasting_tables import replace_table
 
 
 def fire_file_status(spark: SparkSession, base: str) -> DataFrame:
@@ -16,11 +17,11 @@ def fire_file_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_fire_raw(spark: SparkSession, files: DataFrame, out: str) -> tuple[DataFrame, dict]:
-    """Land detections from the files a landing uses into ``out/fire_raw``.
+    """Replace the table ``fire_raw`` by the detections of the files a landing uses.
 
     Writes the status of every file to ``out/file_status`` first, fails when
-    no used file has a header, then replaces ``out/fire_raw`` and returns it
-    with a report of row and file counts.
+    no used file has a header, then replaces the table and returns it with a
+    report of row and file counts.
     """
     used = ff.latest_per_partition(files)
     status = write_and_read(ff.file_status(used), f"{out}/file_status")
@@ -29,7 +30,7 @@ def land_fire_raw(spark: SparkSession, files: DataFrame, out: str) -> tuple[Data
         raise ValueError("no usable feed file: every file lacks a CSV header")
     obs = Observation("fire_raw")
     rows = ff.parse_detections(used).observe(obs, F.count(F.lit(1)).alias("rows"))
-    landed = write_and_read(rows, f"{out}/fire_raw")
+    landed, _ = replace_table(rows, "fire_raw")
     report = {"rows": obs.get["rows"], "skipped": status.where(F.col("status") != "ok").select("path")}
     return landed, report
 

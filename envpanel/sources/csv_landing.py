@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from envpanel.sources.lasting_tables import replace_table
+
 
 def read_csv_text(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """Headed CSV files under ``folder`` as nullable strings, cells exactly as written.
@@ -29,17 +31,24 @@ def read_csv_text(spark: SparkSession, folder: str, multi_line: bool = False) ->
     )
 
 
-def land_csv(spark: SparkSession, folder: str, target: str, name: str) -> tuple[DataFrame, dict]:
-    """Replace the table at ``target`` with the CSV files of ``folder``.
+def has_line_breaks_in_cells(spark: SparkSession, folder: str) -> bool:
+    """Whether a quoted cell runs over more than one line: its first line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(folder).where(quotes % 2 == 1).isEmpty()
+
+
+def land_csv(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, dict]:
+    """Replace the table ``name`` by the CSV files of ``folder``.
 
-    Returns the landed table and a report with its row count and column types.
+    Returns the landed table and a report with its row count, its column types
+    and its contents before. Files are split among tasks unless cells hold line
+    breaks; then each file is read by one task.
     """
-    df = read_csv_text(spark, folder)
+    df = read_csv_text(spark, folder, has_line_breaks_in_cells(spark, folder))
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-    landed = spark.read.parquet(target)
-    report = {"table": name, "rows": obs.get["rows"], "columns": [(f.name, f.dataType.simpleString()) for f in landed.schema]}
-    return landed, report
+    landed, before = replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), name)
+    columns = [(f.name, f.dataType.simpleString()) for f in landed.schema]
+    return landed, {"table": name, "rows": obs.get["rows"], "columns": columns, "before": before}
 
 
 def write_csv_delivery(df: DataFrame, folder: str, files: int | None = None, by: str | None = None) -> None:

@@ -1,16 +1,19 @@
 import os
 import re
 import tempfile
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import functions as F
 
-from envpanel.plans.assets import table_profiles
+from envpanel.plans.assets import land_delivery_with_changes, table_profiles
 from envpanel.session import read_table
 from envpanel.sources import landing_sql
 from envpanel.sources.csv_landing import land_csv, write_csv_delivery
 from envpanel.sources.fetch import fetch_urls
+from envpanel.sources.lasting_tables import replace_table
 from envpanel.sources.portal import csv_links
 from envpanel.sources.profiles import profile
 from tests.oracle import assert_same
@@ -27,21 +30,45 @@ LANDINGS = [
 def test_csv_round_trip_keeps_text(spark, odd, table, sql):
     work = tempfile.mkdtemp(prefix="landing-")
     write_csv_delivery(read_table(spark, odd, table), os.path.join(work, "in"), files=3)
-    landed, report = land_csv(spark, os.path.join(work, "in"), os.path.join(work, "out"), table)
+    landed, report = land_csv(spark, os.path.join(work, "in"), f"{table}_landed")
     assert report["rows"] == read_table(spark, odd, table).count()
     assert all(t == "string" for _, t in report["columns"])
     assert_same(landed, odd, sql)
-    again, _ = land_csv(spark, os.path.join(work, "in"), os.path.join(work, "out"), table)
-    assert again.count() == report["rows"]
+    land_csv(spark, os.path.join(work, "in"), f"{table}_landed")
+    assert spark.table(f"{table}_landed").count() == report["rows"]
 
 
 def test_cells_kept_exactly(spark):
     work = tempfile.mkdtemp(prefix="cells-")
-    df = spark.createDataFrame([("007", " 87", " ", "a, b"), ("x", None, "", "Ñ  ")], "a string, b string, c string, d string")
+    cells = [("007", " 87", " ", "a, b"), ("x", None, "", "Ñ  "), ("1\n2", "a\r\n\r\nb", '"', '"\n"')]
+    df = spark.createDataFrame(cells, "a string, b string, c string, d string")
     write_csv_delivery(df, os.path.join(work, "in"), files=1)
-    landed, _ = land_csv(spark, os.path.join(work, "in"), os.path.join(work, "out"), "t")
-    rows = sorted(tuple(r) for r in landed.collect())
-    assert rows == [("007", " 87", " ", "a, b"), ("x", None, None, "Ñ  ")]
+    landed, _ = land_csv(spark, os.path.join(work, "in"), "exact_cells")
+    assert {tuple(r) for r in landed.collect()} == {tuple(c or None for c in row) for row in cells}
+
+
+def test_new_delivery_replaces_the_table_and_reports_changes(spark, tmp_path):
+    def deliver(name, rows):
+        write_csv_delivery(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / name), files=2)
+        changes = land_delivery_with_changes(spark, str(tmp_path / name), "delivered").first()
+        assert Counter(tuple(r) for r in spark.table("delivered").collect()) == Counter(rows)
+        return tuple(changes)
+
+    first = [("1", None), ("1", None), ("1", None), ("2", "x"), ("3", "y")]
+    assert deliver("first", first) == ("delivered", 0, 5, 5, 0)
+    second = [("1", None), ("2", "x "), ("3", "y"), ("3", "y")]
+    assert deliver("second", second) == ("delivered", 5, 4, 2, 3)
+    assert deliver("again", second) == ("delivered", 4, 4, 0, 0)
+
+
+def test_table_takes_on_other_columns_and_other_kinds_of_tables_are_left_alone(spark):
+    old = spark.createDataFrame([("1",)], "a string")
+    replace_table(old, "other_columns")
+    after, before = replace_table(old.withColumn("b", F.lit(2)), "other_columns")
+    assert spark.table("other_columns").columns == after.columns == ["a", "b"] and before.columns == ["a"]
+    spark.sql("CREATE OR REPLACE TEMP VIEW not_a_table AS SELECT 1 AS a")
+    with pytest.raises(ValueError):
+        replace_table(old, "not_a_table")
 
 
 def test_profile_counts(spark):
