@@ -11,6 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A number as text: Spark's own casts also take endings such as the ``d`` of ``27d``.
+NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def number(raw: Column, data_type: str) -> Column:
+    """Text as a number of the given type, NULL where it is none."""
+    return F.when(raw.rlike(NUMBER), raw.try_cast(data_type))
+
+
 def _fail(message: str, raw: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(raw, F.lit("NULL"))))
 
@@ -22,7 +31,7 @@ def blank_to_null(raw: Column) -> Column:
 
 def strict_float(raw: Column, name: str = "value") -> Column:
     """Text as a 32-bit float; NULL stays NULL, unparseable text fails."""
-    parsed = raw.try_cast("float")
+    parsed = number(raw, "float")
     return F.coalesce(
         parsed,
         F.when(raw.isNotNull(), _fail(f"{name}: not a number: ", raw)).cast("float"),

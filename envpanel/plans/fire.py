@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.functions.calendar import day_range, first_iso_date, hhmm_timestamp, week_starting_monday
-from envpanel.functions.columns import strict_float
+from envpanel.functions.columns import number, strict_float
+from envpanel.operators.clusters import touching_cells
 from envpanel.operators.spatial import points_in_polygons, rings
 from envpanel.session import read_table, scratch_path, write_and_read
+from envpanel.sources.feed_files import DETECTION_COLUMNS
 from envpanel.sources.profiles import publish_view
 
-# The fifteen detection columns of a feed file, in header order.
-DETECTION_COLUMNS = [
-    "country_id", "latitude", "longitude", "bright_ti4", "scan", "track", "acq_date", "acq_time",
-    "satellite", "instrument", "confidence", "version", "bright_ti5", "frp", "daynight",
-]
 FLOAT_COLUMNS = ["latitude", "longitude", "bright_ti4", "scan", "track", "bright_ti5", "frp"]
 
 # Kelvin to Celsius offset for brightness temperatures.
@@ -78,6 +75,40 @@ def build_daily_province_hotspots(hotspots: DataFrame) -> DataFrame:
     )
 
 
+def _cell(degrees: Column) -> Column:
+    """Number of the hundredth of a degree that a coordinate lies in, in exact decimal arithmetic."""
+    cells = [(F.floor(number(degrees, f"decimal(38,{digits})"), F.lit(2)) * 100).cast("long") for digits in (34, 18)]
+    return F.coalesce(*cells)
+
+
+def build_fire_events(raw: DataFrame) -> DataFrame:
+    """Fire events: detections whose 0.01-degree cells and days are linked by chains of touching ones.
+
+    Copies of a detection in several files count once. Countries and
+    satellites play no part. ``start_*`` name the event's first cell.
+    """
+    day = F.datediff(F.col("acq_date").try_cast("date"), F.lit("1970-01-01"))
+    detections = raw.select(*DETECTION_COLUMNS).distinct().select(
+        day.cast("long").alias("day"), _cell(F.col("longitude")).alias("x"), _cell(F.col("latitude")).alias("y"),
+        number(F.col("frp"), "double").alias("frp"),
+    )
+    cells = detections.where("day IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL").groupBy("day", "x", "y").agg(
+        F.count("*").alias("n"), F.sum("frp").alias("frp")
+    )
+    cells = write_and_read(cells, scratch_path(raw.sparkSession, "fire_cells"))
+    places = cells.join(touching_cells(cells), ["day", "x", "y"]).groupBy("cluster", "x", "y").agg(
+        F.max("day").alias("day"), F.sum("n").alias("n"), F.sum("frp").alias("frp")
+    )
+    events = places.groupBy("cluster").agg(
+        F.max("day").alias("last"), F.count("*").alias("n_cells"), F.sum("n").alias("n_detections"), F.sum("frp").alias("frp_sum")
+    )
+    date = lambda c: F.date_from_unix_date(F.col(c).cast("int"))
+    return events.select(
+        date("cluster.day").alias("start_date"), F.col("cluster.x").alias("start_x"), F.col("cluster.y").alias("start_y"),
+        date("last").alias("end_date"), "n_cells", "n_detections", "frp_sum",
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 def fire_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -224,3 +255,8 @@ def province_weekly_hotspots(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("count_hotspots"),
         F.coalesce(F.sum(F.col("frp").cast("double")), F.lit(0.0)).alias("frp_sum"),
     )
+
+
+def fire_events(spark: SparkSession, base: str) -> DataFrame:
+    """Fire events over the whole archive: detections that touch in space and time, however long the chain."""
+    return build_fire_events(read_table(spark, base, "fire_detections_raw"))
