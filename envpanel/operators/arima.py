@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from envpanel.functions.distributions import incomplete_beta
 from envpanel.operators import arma
 from envpanel.session import ship_package
 
@@ -76,9 +77,8 @@ def arima_fit(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
                    n_obs=max(len(y) - d, 0), status=status)
         if status == "ok":
             w = arma.difference(y, d)
-            phi, theta, sigma2, llf, converged = arma.fit_arma(w, p, q)
+            phi, theta, sigma2, llf = arma.fit_arma(w, p, q)
             k = p + q + 1
-            row.update(status="ok" if converged else "not converged")
             row.update(ar=[float(x) for x in phi], ma=[float(x) for x in theta], sigma2=float(sigma2),
                        log_likelihood=float(llf), aic=-2 * llf + 2 * k, bic=-2 * llf + k * math.log(len(w)))
         return pd.DataFrame([row])
@@ -87,6 +87,48 @@ def arima_fit(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
     return _spread(df.select(*keys, time_col, value_col), keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
+def arima_checks(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
+                 order: tuple[int, int, int] = (1, 2, 1)) -> DataFrame:
+    """Per series, how far the fitted parameters can be trusted and whether the residuals look like noise.
+
+    ``ar_se``, ``ma_se`` and ``sigma2_se`` are standard errors. Of the
+    standardised one-step prediction errors there are the Ljung-Box test for
+    correlation at lag 1, skew, kurtosis and the Jarque-Bera test for
+    normality, and ``h_ratio``, the variance of the last third over that of the
+    first, with its two-sided F test ``h_p``. Figures are NULL unless the
+    series' ``status`` is ``ok``, and where they are undefined.
+    """
+    p, d, q = order
+    keys = list(keys)
+    figures = ["sigma2_se", "ljung_box", "ljung_box_p", "skew", "kurtosis", "jarque_bera", "jb_p", "h_ratio"]
+    schema = StructType(_key_fields(df, keys) + [
+        StructField("ar_se", ArrayType(DoubleType())), StructField("ma_se", ArrayType(DoubleType())),
+        *[StructField(name, DoubleType()) for name in figures],
+        StructField("h_size", IntegerType()), StructField("status", StringType()),
+    ])
+
+    def check(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, y = _series(pdf, time_col, value_col)
+        row = {f.name: None for f in schema.fields} | {k: pdf[k].iloc[0] for k in keys} | {"status": _status(y)}
+        if row["status"] == "ok":
+            w = arma.difference(y, d)
+            phi, theta, sigma2, llf = arma.fit_arma(w, p, q)
+            if math.isfinite(llf):
+                errors, variances, *_ = arma.innovations(w, phi, theta)
+                *coefficients, row["sigma2_se"] = arma.standard_errors(w, phi, theta, sigma2)
+                row.update(ar_se=coefficients[:p], ma_se=coefficients[p:])
+                row.update(arma.residual_tests(errors / np.sqrt(sigma2 * variances)))
+        return pd.DataFrame([row])
+
+    ship_package(df.sparkSession)
+    found = _spread(df.select(*keys, time_col, value_col), keys).groupBy(*keys).applyInPandas(check, schema)
+    half, ratio = F.col("h_size") / 2.0, F.col("h_ratio")
+    below = incomplete_beta(half, half, ratio / (1.0 + ratio))
+    return found.select(
+        *keys, "ar_se", "ma_se", *figures, F.when(ratio.isNotNull(), 2.0 * F.least(below, 1.0 - below)).alias("h_p"), "status"
+    )
+
+
 def arima_forecast(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str,
                    order: tuple[int, int, int] = (1, 2, 1), steps: int = 100, step_days: int = 7) -> DataFrame:
     """Per series with status ``ok``: ``steps`` point forecasts, dated at the series' own step."""
@@ -139,10 +181,9 @@ def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, val
         status = _status(y)
         aic = None
         if status == "ok":
-            _, _, _, llf, converged = arma.fit_arma(arma.difference(y, d), p, q)
+            *_, llf = arma.fit_arma(arma.difference(y, d), p, q)
             if math.isfinite(llf):
                 aic = -2 * llf + 2 * (p + q + 1)
-                status = "ok" if converged else "not converged"
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(p=p, d=d, q=q, aic=aic, status=status)
         return pd.DataFrame([row])

@@ -109,58 +109,50 @@ def _filter_three(w, phi, theta):
     return ssum, logsum, [a0, a1, a2]
 
 
-def _filter_general(w, phi, theta):
+def innovations(w, phi, theta):
+    """One-step prediction errors of w and their variances, for unit innovation variance, with gradients.
+
+    Returns (errors, variances, their gradients by phi and theta as arrays of
+    coefficients by time, predicted state after the last value). The gradients
+    run through the same recursion as the filter, beside it.
+    """
     p, q = len(phi), len(theta)
-    r = max(p, q + 1)
-    phis = [float(phi[i]) if i < p else 0.0 for i in range(r)]
-    P0, R = _stationary_cov(np.asarray(phi, float), np.asarray(theta, float), r)
-    P = P0.tolist()
-    Rl = R.tolist()
-    a = [0.0] * r
-    ssum = 0.0
-    logsum = 0.0
-    steady = False
-    F = K = None
-    logF = 0.0
-    for y in w:
-        if not steady:
-            F = P[0][0]
-            if not F > 0:
-                return math.inf, math.inf, a
-            logF = math.log(F)
-            col = [P[i][0] for i in range(r)]
-            tcol = [phis[i] * col[0] + (col[i + 1] if i + 1 < r else 0.0) for i in range(r)]
-            K = [x / F for x in tcol]
-        v = y - a[0]
-        ssum += v * v / F
-        logsum += logF
-        a = [phis[i] * a[0] + (a[i + 1] if i + 1 < r else 0.0) + K[i] * v for i in range(r)]
-        if steady:
-            continue
-        newP = [[0.0] * r for _ in range(r)]
-        change = 0.0
-        for i in range(r):
-            for j in range(i, r):
-                val = phis[i] * phis[j] * P[0][0]
-                if j + 1 < r:
-                    val += phis[i] * P[0][j + 1]
-                if i + 1 < r:
-                    val += phis[j] * P[i + 1][0]
-                if i + 1 < r and j + 1 < r:
-                    val += P[i + 1][j + 1]
-                val += Rl[i] * Rl[j] - K[i] * K[j] * F
-                newP[i][j] = val
-                newP[j][i] = val
-                change = max(change, abs(val - P[i][j]))
-        P = newP
-        if change <= STEADY_TOLERANCE * P[0][0]:
-            steady = True
-            F = P[0][0]
-            logF = math.log(F)
-            col = [P[i][0] for i in range(r)]
-            tcol = [phis[i] * col[0] + (col[i + 1] if i + 1 < r else 0.0) for i in range(r)]
-            K = [x / F for x in tcol]
-    return ssum, logsum, a
+    r, k = max(p, q + 1), p + q
+    P, R = _stationary_cov(np.asarray(phi, float), np.asarray(theta, float), r)
+    T = np.zeros((r, r))
+    T[:p, 0] = phi
+    T[np.arange(r - 1), np.arange(1, r)] = 1.0
+    dT, dR = np.zeros((k, r, r)), np.zeros((k, r))
+    dT[np.arange(p), np.arange(p), 0] = 1.0
+    dR[p + np.arange(q), 1 + np.arange(q)] = 1.0
+    flip = lambda m: np.swapaxes(m, -1, -2)
+    noise, d_noise = np.outer(R, R), dR[:, :, None] * R + R[:, None] * dR[:, None, :]
+    moved = lambda P, dP: (T @ P @ T.T + noise, dT @ P @ T.T + T @ dP @ T.T + T @ P @ flip(dT) + d_noise)
+    steady = np.eye(r * r) - np.kron(T, T)
+    _, d_source = moved(P, np.zeros((k, r, r)))
+    dP = np.linalg.solve(steady, d_source.reshape(k, -1).T).T.reshape(k, r, r)
+    a, da = np.zeros(r), np.zeros((k, r))
+    errors, variances = np.zeros(len(w)), np.zeros(len(w))
+    d_errors, d_variances = np.zeros((k, len(w))), np.zeros((k, len(w)))
+    for t, y in enumerate(w):
+        F, dF = P[0, 0], dP[:, 0, 0]
+        v, dv = y - a[0], -da[:, 0]
+        errors[t], variances[t], d_errors[:, t], d_variances[:, t] = v, F, dv, dF
+        gain = T @ P[:, 0] / F
+        d_gain = (dT @ P[:, 0] + dP[:, :, 0] @ T.T - dF[:, None] * gain) / F
+        a, da = T @ a + gain * v, dT @ a + da @ T.T + d_gain * v + dv[:, None] * gain
+        lost = np.outer(gain, gain)
+        d_lost = d_gain[:, :, None] * gain + gain[:, None] * d_gain[:, None, :]
+        P, dP = moved(P, dP)
+        P, dP = P - lost * F, dP - d_lost * F - dF[:, None, None] * lost
+    return errors, variances, d_errors, d_variances, a
+
+
+def _filter_general(w, phi, theta):
+    errors, variances, _, _, state = innovations(w, phi, theta)
+    if not (variances > 0).all():
+        return math.inf, math.inf, list(state)
+    return float((errors ** 2 / variances).sum()), float(np.log(variances).sum()), list(state)
 
 
 # Unconstrained values of each coefficient whose combinations a fit starts from.
@@ -229,10 +221,11 @@ def nelder_mead(f, x0, step=0.5, max_iter=600, xatol=1e-7, fatol=1e-9):
 
 
 def fit_arma(w, p: int, q: int, starts: tuple[float, ...] = STARTS):
-    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf, converged).
+    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf).
 
     The likelihood can have several peaks, and the highest is often far from
-    the likeliest start, so the search runs from every combination of ``starts``.
+    the likeliest start, so the search runs from every combination of
+    ``starts``. It is taken up again until it gains nothing more.
     """
     w = [float(x) for x in w]
 
@@ -248,11 +241,70 @@ def fit_arma(w, p: int, q: int, starts: tuple[float, ...] = STARTS):
 
     rough = {"xatol": 1e-2, "fatol": 1e-3}
     u, _, _ = min((nelder_mead(objective, u, **rough) for u in product(starts, repeat=p + q)), key=lambda found: found[1])
-    u, _, _ = nelder_mead(objective, u)
-    u, _, converged = nelder_mead(objective, u, step=0.1)
+    u, lowest, _ = nelder_mead(objective, u)
+    while True:
+        u, value, converged = nelder_mead(objective, u, step=0.1)
+        if converged or value > lowest - 1e-9:
+            break
+        lowest = value
     phi, theta = unpack(u)
     llf, sigma2 = loglike(w, phi, theta)
-    return phi, theta, sigma2, llf, converged
+    return phi, theta, sigma2, llf
+
+
+#: From this absolute value on, a coefficient counts as lying on its bound.
+BOUND = 0.99
+
+
+def standard_errors(w, phi, theta, sigma2) -> list[float | None]:
+    """Standard errors of phi, theta and sigma2, from the outer products of the likelihood's gradients.
+
+    A coefficient on its bound is taken as given: its error is None. All are
+    None if the gradients do not tell the parameters apart.
+    """
+    errors, variances, d_errors, d_variances, _ = innovations(w, phi, theta)
+    scaled = errors ** 2 / (sigma2 * variances)
+    by_coefficient = -d_errors * errors / (sigma2 * variances) - 0.5 * d_variances / variances * (1 - scaled)
+    free = np.append(np.abs(np.concatenate([phi, theta])) < BOUND, True)
+    gradients = np.vstack([by_coefficient, 0.5 * (scaled - 1) / sigma2])[free]
+    # Scaled to unit length, so that the size of sigma2 does not decide whether the matrix can be inverted.
+    lengths = np.sqrt((gradients ** 2).sum(axis=1))
+    out: list[float | None] = [None] * len(free)
+    if not (lengths > 0).all():
+        return out
+    unit = gradients / lengths[:, None]
+    products = unit @ unit.T
+    if np.linalg.matrix_rank(products) < len(products):
+        return out
+    found = np.sqrt(np.diag(np.linalg.inv(products))) / lengths
+    for place, value in zip(np.flatnonzero(free), found):
+        out[place] = float(value)
+    return out
+
+
+def residual_tests(z: np.ndarray) -> dict[str, float | int | None]:
+    """Tests of standardised prediction errors: lag-1 correlation, normality and constant variance.
+
+    ``h_ratio`` compares the squares of the last ``h_size`` errors, a third,
+    with those of the first. Undefined figures are None.
+    """
+    n, k = len(z), round(len(z) / 3)
+    out: dict[str, float | int | None] = dict.fromkeys(
+        ["ljung_box", "ljung_box_p", "skew", "kurtosis", "jarque_bera", "jb_p", "h_ratio"])
+    out["h_size"] = k
+    e = z - z.mean()
+    m2 = float((e ** 2).mean())
+    if m2 > 0 and n > 1:
+        r = float((e[1:] * e[:-1]).sum()) / (n * m2)
+        out["ljung_box"] = n * (n + 2) * r * r / (n - 1)
+        out["ljung_box_p"] = math.erfc(math.sqrt(out["ljung_box"] / 2))
+        out["skew"], out["kurtosis"] = float((e ** 3).mean()) / m2 ** 1.5, float((e ** 4).mean()) / m2 ** 2
+        out["jarque_bera"] = n / 6 * (out["skew"] ** 2 + (out["kurtosis"] - 3) ** 2 / 4)
+        out["jb_p"] = math.exp(-out["jarque_bera"] / 2)
+    first = float((z[:k] ** 2).sum())
+    if first > 0:
+        out["h_ratio"] = float((z[n - k:] ** 2).sum()) / first
+    return out
 
 
 def difference(y, d: int):

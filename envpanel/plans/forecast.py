@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpanel.operators.arima import arima_backtest, arima_fit, arima_forecast, arima_order_selection
+from envpanel.operators.arima import arima_backtest, arima_checks, arima_fit, arima_forecast, arima_order_selection
 from envpanel.operators.stats import to_long
 from envpanel.plans.climate import DISEASE_NAMES, weekly_climate_disease_panel
 
@@ -25,6 +25,16 @@ def city_dengue_arima_fit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def city_dengue_arima_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Per city, standard errors of the fitted ARIMA(1,2,1) parameters and tests of its residuals."""
+    panel = weekly_climate_disease_panel(spark, base)
+    checks = arima_checks(panel, ["adm3_pcode"], "date", "dengue_cases", STUDY_ORDER)
+    return checks.select(
+        "adm3_pcode", F.col("ar_se")[0].alias("ar1_se"), F.col("ma_se")[0].alias("ma1_se"), "sigma2_se",
+        "ljung_box", "ljung_box_p", "skew", "kurtosis", "jarque_bera", "jb_p", "h_ratio", "h_p", "status",
+    )
+
+
 def city_dengue_arima_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Per city, 100 weekly point forecasts of dengue cases."""
     panel = weekly_climate_disease_panel(spark, base)

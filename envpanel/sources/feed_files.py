@@ -42,8 +42,16 @@ FEED_UTC_OFFSET_HOURS = 8
 FEED_DUE_HOUR = 12
 
 
-def decode_payload(content: Column) -> Column:
-    """Bytes to text: BOM-selected UTF-16 or UTF-8, else UTF-8 with replacement."""
+def decode_payload(content: Column, fallback: str | None = None) -> Column:
+    """Bytes to text: a byte-order mark picks UTF-16 or UTF-8, and without one UTF-8 is taken.
+
+    Bytes that are not valid UTF-8 are read in the charset ``fallback``; without
+    one, each invalid sequence is replaced.
+    """
+    text = content.cast("string")
+    unmarked = F.make_valid_utf8(text)
+    if fallback is not None:
+        unmarked = F.when(F.is_valid_utf8(text), text).otherwise(F.decode(content, fallback))
     head2 = F.substring(content, 1, 2)
     head3 = F.substring(content, 1, 3)
     rest2 = F.substring(content, 3, 2147483647)
@@ -52,7 +60,7 @@ def decode_payload(content: Column) -> Column:
         F.when(head2 == F.unhex(F.lit("FFFE")), F.decode(rest2, "UTF-16LE"))
         .when(head2 == F.unhex(F.lit("FEFF")), F.decode(rest2, "UTF-16BE"))
         .when(head3 == F.unhex(F.lit("EFBBBF")), F.make_valid_utf8(rest3.cast("string")))
-        .otherwise(F.make_valid_utf8(content.cast("string")))
+        .otherwise(unmarked)
     )
 
 

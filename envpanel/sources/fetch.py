@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from envpanel.functions.urls import url_file_name
 from envpanel.session import ship_package
 
 Fetcher = Callable[[str], bytes]
@@ -87,6 +88,27 @@ def fetch_urls(
     return spread.mapInPandas(run, schema)
 
 
+def answered_urls(manifest: DataFrame, answers: DataFrame, url_col: str = "url") -> DataFrame:
+    """Like ``fetch_urls``, for answers that a crawler has stored as ``url``, ``http_status`` and ``content``.
+
+    Fragments are no part of a request. Repeated answers count once. An
+    address without an answer, or with a status other than 200, is an error.
+    """
+    stored = answers.dropDuplicates(["url"]).select(F.col("url").alias("__url"), "http_status", F.col("content").alias("__content"))
+    asked = manifest.withColumn("__asked", F.substring_index(url_col, "#", 1))
+    found = asked.join(stored, F.col("__asked") == F.col("__url"), "left")
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    status = F.concat(F.lit("HTTP status "), F.col("http_status"))
+    return found.select(
+        *manifest.columns,
+        url_file_name(F.col(url_col)).alias("file_name"),
+        F.when(ok, "ok").otherwise("error").alias("status"),
+        F.when(ok, F.octet_length("__content")).cast("long").alias("n_bytes"),
+        F.when(ok, F.col("__content")).alias("content"),
+        F.when(~ok, F.coalesce(status, F.lit("no answer"))).alias("error"),
+    )
+
+
 def feed_requests(days: DataFrame, url_template: str) -> DataFrame:
     """URLs for (product, country_id, partition_date) requests from a template.
 

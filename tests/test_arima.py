@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from envpanel.operators import arma
-from envpanel.operators.arima import arima_fit, arima_forecast, arima_order_selection
+from envpanel.operators.arima import arima_checks, arima_fit, arima_forecast, arima_order_selection
 from envpanel.plans import climate
+from tests.numpy_distributions import betainc
 
 
 def _simulate(phi, theta, n, seed, sigma=1.0):
@@ -93,3 +94,53 @@ def test_fit_finds_the_highest_of_several_peaks(spark, data_root):
     aic = lambda fit: -2 * fit[3] + 8
     assert aic(arma.fit_arma(changes, 1, 2)) <= 1159.74
     assert aic(arma.fit_arma(changes, 1, 2, starts=(0.0,))) > 1159.8
+
+
+@pytest.mark.parametrize("phi,theta", [([0.6], [0.3]), ([], [0.4]), ([0.5, -0.3], [0.2, 0.1]), ([0.2, 0.1, 0.1, -0.2], [0.3])])
+def test_gradients_beside_the_filter_match_finite_differences(phi, theta):
+    w, point = _simulate(0.6, 0.3, 60, 4), np.array(phi + theta)
+    at = lambda x: arma.innovations(w, x[: len(phi)], x[len(phi):])
+    errors, variances, d_errors, d_variances, state = at(point)
+    total, logs, last = arma.filter_series(list(w), phi, theta)
+    assert (errors ** 2 / variances).sum() == pytest.approx(total) and np.log(variances).sum() == pytest.approx(logs)
+    assert last[: len(state)] == pytest.approx(state)
+    for i in range(len(point)):
+        step = np.eye(len(point))[i] * 1e-6
+        up, down = at(point + step), at(point - step)
+        np.testing.assert_allclose(d_errors[i], (up[0] - down[0]) / 2e-6, atol=1e-6)
+        np.testing.assert_allclose(d_variances[i], (up[1] - down[1]) / 2e-6, atol=1e-6)
+
+
+def _log_densities(w, phi, theta, sigma2):
+    errors, variances, *_ = arma.innovations(w, [phi], [theta])
+    return -0.5 * (np.log(2 * math.pi * sigma2 * variances) + errors ** 2 / (sigma2 * variances))
+
+
+def test_checks_of_parameters_and_residuals(spark):
+    start = dt.date(2000, 1, 3)
+    series = {"a": _simulate(0.5, 0.3, 300, 21, 4.0), "zero": np.zeros(30), "short": np.zeros(3)}
+    rows = [(k, start + dt.timedelta(days=7 * i), float(v)) for k, w in series.items() for i, v in enumerate(w)]
+    df = spark.createDataFrame(rows, "k string, d date, y double")
+    got = {r.k: r for r in arima_checks(df, ["k"], "d", "y", (1, 0, 1)).collect()}
+    assert got["short"].status == "short" and got["zero"].status == "ok"
+    assert all(v is None for k in ("zero", "short") for v in tuple(got[k])[1:-1])
+    (phi,), (theta,), sigma2, _ = arma.fit_arma(series["a"], 1, 1)
+    point, gradients = np.array([phi, theta, sigma2]), []
+    for i in range(3):
+        step = np.eye(3)[i] * 1e-5
+        gradients.append((_log_densities(series["a"], *(point + step)) - _log_densities(series["a"], *(point - step))) / 2e-5)
+    expected = np.sqrt(np.diag(np.linalg.inv(np.array(gradients) @ np.array(gradients).T)))
+    a = got["a"]
+    assert [*a.ar_se, *a.ma_se, a.sigma2_se] == pytest.approx(expected, rel=1e-4)
+    # With 300 values the errors are near their large-sample sizes.
+    assert a.ar_se[0] == pytest.approx(math.sqrt((1 - phi ** 2) / 300) * abs((1 + phi * theta) / (phi + theta)), rel=0.3)
+    ar_se, ma_se, sigma2_se = arma.standard_errors(series["a"], [0.3], [-0.995], 1.0)
+    assert ma_se is None and ar_se > 0 and sigma2_se > 0
+    errors, variances, *_ = arma.innovations(series["a"], [phi], [theta])
+    z = errors / np.sqrt(sigma2 * variances)
+    r = np.corrcoef(z[1:], z[:-1])[0, 1]
+    assert a.ljung_box == pytest.approx(300 * 302 * r * r / 299, abs=0.05) and a.ljung_box_p > 0.5
+    assert a.h_ratio == pytest.approx((z[200:] ** 2).sum() / (z[:100] ** 2).sum(), rel=1e-6)
+    below = float(betainc(50.0, 50.0, a.h_ratio / (1 + a.h_ratio)))
+    assert a.h_p == pytest.approx(2 * min(below, 1 - below), abs=1e-9)
+    assert a.jb_p == pytest.approx(math.exp(-a.jarque_bera / 2)) and a.kurtosis == pytest.approx(3, abs=1)
