@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 #: A number as text: Spark's own casts also take endings such as the ``d`` of ``27d``.
-NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def number(raw: Column, data_type: str) -> Column:
@@ -66,11 +66,10 @@ def zero_fill(value: Column, data_type: str = "float") -> Column:
     return F.coalesce(value, F.lit(0).cast(data_type))
 
 
-def short_date(raw: Column, pivot_year: int = 69, name: str = "date") -> Column:
-    """Parse ``d-Mon-yy`` text such as ``5-Feb-25``.
+def readable_short_date(raw: Column, pivot_year: int = 69) -> Column:
+    """``d-Mon-yy`` text such as ``5-Feb-25`` as a date, NULL where it is none.
 
-    Two-digit years ``pivot_year``..99 mean 19xx, the rest 20xx.  Text that
-    does not parse fails the job.
+    Two-digit years ``pivot_year``..99 mean 19xx, the rest 20xx.
     """
     parts = F.split(raw, "-")
     yy_text = parts.getItem(2)
@@ -79,12 +78,16 @@ def short_date(raw: Column, pivot_year: int = 69, name: str = "date") -> Column:
     normal = F.concat_ws(
         "-", parts.getItem(0), F.initcap(parts.getItem(1)), year.cast("string")
     )
-    value = F.when(
+    return F.when(
         (F.size(parts) == 3) & yy_text.rlike("^[0-9]{2}$"),
         F.try_to_date(normal, "d-MMM-yyyy"),
     )
+
+
+def short_date(raw: Column, pivot_year: int = 69, name: str = "date") -> Column:
+    """``d-Mon-yy`` text as a date; text that does not parse fails the job."""
     return F.coalesce(
-        value,
+        readable_short_date(raw, pivot_year),
         F.when(raw.isNotNull(), _fail(f"{name}: not a d-Mon-yy date: ", raw)).cast("date"),
     )
 

@@ -111,6 +111,19 @@ def trendline(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     )
 
 
+def with_trendline(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Rows with both values, and ``fitted``: y on the least-squares line of the row's group.
+
+    NULL in groups of fewer than two such rows and where x is constant.
+    """
+    group = Window.partitionBy(*keys)
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    line = F.regr_slope(yd, xd).over(group) * (xd - F.avg(xd).over(group)) + F.avg(yd).over(group)
+    defined = (F.count("*").over(group) >= 2) & (F.min(xd).over(group) < F.max(xd).over(group))
+    return rows.withColumn("fitted", F.when(defined, line))
+
+
 def lagged_correlation(df: DataFrame, keys: Sequence[str], order: str, x: str, y: str,
                        max_lag: int) -> DataFrame:
     """Per group and lag L in 0..max_lag, Pearson r of x shifted L rows back against y."""

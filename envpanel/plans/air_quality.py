@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envpanel.functions.columns import blank_to_null, short_date, strict_float
@@ -106,3 +106,22 @@ def station_monthly_pm25(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.col("pm25").cast("double")).alias("mean_pm25"),
         F.max(F.col("pm25").cast("double")).alias("max_pm25"),
     )
+
+
+def build_haze_episodes(clean: DataFrame, above: float = 150.0) -> DataFrame:
+    """Unbroken runs of days on which a station's highest PM2.5 is above a limit.
+
+    In a run of consecutive days, the date less the day's number is the same.
+    """
+    days = clean.groupBy("station", "date").agg(F.max("pm25").alias("pm25")).where(F.col("pm25") > above)
+    number = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    runs = days.withColumn("run", F.date_sub("date", number))
+    return runs.groupBy("station", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("n_days"),
+        F.max("pm25").alias("max_pm25"), F.avg("pm25").alias("mean_pm25"),
+    ).drop("run")
+
+
+def haze_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, every unbroken run of days with unhealthy PM2.5, with its length and peak."""
+    return build_haze_episodes(build_air_quality_clean(read_table(spark, base, "air_quality_daily")))

@@ -268,6 +268,11 @@ def weekly_climate_disease_panel(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(panel, scratch_path(spark, "weekly_panel"))
 
 
+def weekly_panel(spark: SparkSession, base: str, panel: DataFrame | None = None) -> DataFrame:
+    """The stored panel that a job is given, or a new one."""
+    return weekly_climate_disease_panel(spark, base) if panel is None else panel
+
+
 def earliest_nonzero_cases(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """The ``k`` earliest typed disease rows with a non-zero case total."""
     d, a = _inputs(spark, base, "disease_weekly", "admin_areas")

@@ -172,6 +172,18 @@ SELECT adm3_pcode, adm3_en, n, slope, intercept,
 FROM g
 """
 
+CITY_RAINFALL_DISEASE_FITTED_SQL = f"""
+WITH p AS MATERIALIZED ({WEEKLY_CLIMATE_DISEASE_PANEL_SQL}),
+l AS (UNPIVOT p ON COLUMNS('_cases$') INTO NAME series VALUE cases),
+g AS (SELECT adm3_pcode, series, count(*) AS n, regr_sxx(CAST(cases AS DOUBLE), pr) AS sxx,
+             regr_slope(CAST(cases AS DOUBLE), pr) AS m, regr_intercept(CAST(cases AS DOUBLE), pr) AS b
+      FROM l WHERE pr IS NOT NULL GROUP BY adm3_pcode, series)
+SELECT l.adm3_pcode, replace(l.series, '_cases', '') AS series, date, pr, cases,
+       CASE WHEN n >= 2 AND sxx > 0 THEN m * pr + b END AS fitted
+FROM l JOIN g ON l.adm3_pcode IS NOT DISTINCT FROM g.adm3_pcode AND l.series = g.series
+WHERE pr IS NOT NULL
+"""
+
 LAGGED_RAINFALL_DENGUE_CORRELATION_SQL = f"""
 WITH w AS (SELECT adm3_pcode, CAST(dengue_cases AS DOUBLE) AS y, CAST(pr AS DOUBLE) AS x,
                   row_number() OVER (PARTITION BY adm3_pcode ORDER BY date) AS i

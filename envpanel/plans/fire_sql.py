@@ -103,6 +103,14 @@ SELECT station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_
 FROM c GROUP BY station, CAST(date_trunc('month', date) AS DATE)
 """
 
+HAZE_EPISODES_SQL = f"""
+WITH d AS (SELECT station, date, max(pm25) AS pm25 FROM ({AIR_QUALITY_CLEAN_SQL}) c GROUP BY station, date HAVING max(pm25) > 150),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS INT) AS run FROM d)
+SELECT station, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, max(pm25) AS max_pm25,
+       avg(CAST(pm25 AS DOUBLE)) AS mean_pm25
+FROM r GROUP BY station, run
+"""
+
 _FEED = r"""SELECT split_part(path, '/', 3) AS product, split_part(path, '/', 4) AS country_id,
        TRY_CAST(NULLIF(regexp_extract(path, '(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS d,
        path, modified_at, octet_length(content) AS n_bytes

@@ -1,6 +1,6 @@
 import pytest
 
-from envpanel.plans import climate_models, climate_sql, feeds, fire_sql
+from envpanel.plans import air_quality, climate_models, climate_sql, feeds, fire_sql
 from tests.oracle import assert_same
 
 CASES = [
@@ -9,6 +9,8 @@ CASES = [
     (climate_models.city_correlation_matrix, climate_sql.CITY_CORRELATION_MATRIX_SQL),
     (climate_models.correlation_of_correlation, climate_sql.CORRELATION_OF_CORRELATION_SQL),
     (climate_models.city_rainfall_dengue_trendline, climate_sql.CITY_RAINFALL_DENGUE_TRENDLINE_SQL),
+    (climate_models.city_rainfall_disease_fitted, climate_sql.CITY_RAINFALL_DISEASE_FITTED_SQL),
+    (air_quality.haze_episodes, fire_sql.HAZE_EPISODES_SQL),
     (climate_models.lagged_rainfall_dengue_correlation, climate_sql.LAGGED_RAINFALL_DENGUE_CORRELATION_SQL),
     (climate_models.city_dengue_decomposition, climate_sql.CITY_DENGUE_DECOMPOSITION_SQL),
     (climate_models.city_multiplicative_decomposition, climate_sql.CITY_MULTIPLICATIVE_DECOMPOSITION_SQL),
