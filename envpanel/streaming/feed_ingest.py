@@ -1,22 +1,19 @@
 """Incremental landing of fire-feed files with Structured Streaming.
 
 New feed files are read as a file stream and handled in ``foreachBatch``.
-Each micro-batch writes three things, all keyed so that replaying a batch
-after a failure rewrites the same partitions instead of adding rows:
+Each micro-batch writes three tables:
 
-* ``rows``: the parsed detection lines of every file in the batch, each
-  tagged with a file id derived from the path;
-* ``counts``: per file, detections and fire power per country and day;
 * ``fetch_log``: one row per file with its partition key and fetch time;
-
-each partitioned by batch id.
-
-The current file of each (product, country, day) partition is the newest
-entry of the fetch log (ties broken by path); undated files are each their
-own partition.  Reading the landed table or the daily counts keeps only the
-current files, so a newer fetch replaces an older one, an older fetch never
-wins, and the result does not depend on how files were batched or how often
-the stream was restarted.  Progress lives in the stream checkpoint, so a
+* ``days``: the detection lines of each (product, country, day), and those of
+  each undated file, in a partition of its own. A newer fetch of a day replaces
+  that partition alone, so no old rows stay on disk;
+* ``counts``: per file, detections and fire power per country and day.
+
+The log and the counts are partitioned by batch. A batch that is replayed after
+a failure rewrites the same partitions instead of adding rows. Which fetch of a
+day is the newest follows from the log (ties broken by path), so an older fetch
+never wins, and the result does not depend on how files were batched or how
+often the stream was restarted. Progress lives in the stream checkpoint, so a
 restart skips files already processed.
 """
 
@@ -32,13 +29,16 @@ FEED_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 # Columns of the written tables: a table that has no rows yet has no files to take them from.
 TABLES = {
     "fetch_log": "part_key string, path string, file_id string, modified_at timestamp_ntz, status string, n_rows long",
-    "rows": ", ".join(f"{c} string" for c in DETECTION_COLUMNS) + ", measurement_date date, source_file string, file_id string",
     "counts": "file_id string, country_id string, acq_date date, n_detections long, frp_sum double",
+    "days": ", ".join(f"{c} string" for c in DETECTION_COLUMNS) + ", measurement_date date, source_file string, is_line boolean",
 }
+# What a partition of ``days`` holds: a day of a product and country, or one undated file.
+DAY_KEYS = {"product": "string", "feed_country": "string", "partition_date": "date", "undated_file": "string"}
 
 
 def _table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    return spark.read.schema(f"{TABLES[name]}, batch_id long").parquet(f"{target}/{name}")
+    keys = ", ".join(f"{k} {kind}" for k, kind in DAY_KEYS.items()) if name == "days" else "batch_id long"
+    return spark.read.schema(f"{TABLES[name]}, {keys}").parquet(f"{target}/{name}")
 
 
 def _file_id(path):
@@ -55,11 +55,9 @@ def _partition_key(files: DataFrame) -> DataFrame:
 
 
 def process_batch(files: DataFrame, batch_id: int, target: str) -> None:
-    """Land one micro-batch of feed files under ``target`` (idempotent per batch id).
+    """Land one micro-batch of feed files under ``target``; doing it twice changes nothing.
 
-    Files are spread over tasks by path before decoding.  Each output is
-    written to the ``batch_id`` partition with dynamic overwrite, so a batch
-    replayed after a failure replaces exactly what its first attempt wrote.
+    Files are spread over tasks by path before decoding.
     """
     spark = files.sparkSession
     n = max(spark.sparkContext.defaultParallelism, 1)
@@ -68,18 +66,30 @@ def process_batch(files: DataFrame, batch_id: int, target: str) -> None:
         status = file_status(keyed).select("path", "status", "n_rows")
         log = keyed.select("part_key", "path", "file_id", "modified_at").join(status, "path")
         _write_batch(log, batch_id, f"{target}/fetch_log")
-        rows = parse_detections(keyed).withColumn("file_id", _file_id(F.col("source_file")))
-        _write_batch(rows, batch_id, f"{target}/rows")
-        written = _table(spark, target, "rows").where(F.col("batch_id") == batch_id)
         day = F.col("acq_date").try_cast("date")
-        counts = written.where(day.isNotNull()).groupBy("file_id", "country_id", day.alias("acq_date")).agg(
-            F.count(F.lit(1)).alias("n_detections"), F.sum(F.col("frp").try_cast("double")).alias("frp_sum"),
-        )
+        counts = parse_detections(keyed).where(day.isNotNull()).groupBy(
+            _file_id(F.col("source_file")).alias("file_id"), "country_id", day.alias("acq_date")
+        ).agg(F.count(F.lit(1)).alias("n_detections"), F.sum(F.col("frp").try_cast("double")).alias("frp_sum"))
         _write_batch(counts, batch_id, f"{target}/counts")
+        _replace_days(keyed.join(current_files(spark, target), ["part_key", "file_id"], "left_semi"), f"{target}/days")
     finally:
         keyed.unpersist()
 
 
+def _replace_days(files: DataFrame, path: str) -> None:
+    """Replace the partitions that the files belong to by their detection lines.
+
+    Each file also gets a row without a detection, so that one without lines
+    still replaces what an earlier fetch left.
+    """
+    marks = files.select(F.col("path").alias("source_file"), F.lit(False).alias("is_line"))
+    rows = parse_detections(files).withColumn("is_line", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    rows = with_partition(rows.withColumn("path", F.col("source_file"))).drop("path")
+    undated = F.when(F.col("partition_date").isNull(), _file_id(F.col("source_file")))
+    (rows.withColumn("undated_file", undated).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_KEYS).parquet(path))
+
+
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -112,10 +122,8 @@ def current_files(spark: SparkSession, target: str) -> DataFrame:
 
 
 def landed_detections(spark: SparkSession, target: str) -> DataFrame:
-    """The landed raw detection table: rows of the current file of each partition."""
-    rows = _table(spark, target, "rows")
-    cur = current_files(spark, target).select("file_id")
-    return rows.join(cur, "file_id", "left_semi").select(*DETECTION_COLUMNS, "measurement_date", "source_file")
+    """The landed raw detection table: rows of the newest fetch of each day, and of every undated file."""
+    return _table(spark, target, "days").where("is_line").select(*DETECTION_COLUMNS, "measurement_date", "source_file")
 
 
 def headerless_files(spark: SparkSession, target: str) -> DataFrame:

@@ -205,3 +205,23 @@ def test_first_batch_without_a_header(spark, tmp_path):
     assert feed_ingest.landed_detections(spark, str(tmp_path)).count() == 0
     assert feed_ingest.daily_counts(spark, str(tmp_path)).count() == 0
     assert feed_ingest.headerless_files(spark, str(tmp_path)).count() == 1
+
+
+def test_refetched_day_leaves_no_old_rows_on_disk(spark, tmp_path):
+    # Made-up payloads: a day fetched again, once with other lines and once without a header, and an older fetch that comes late.
+    payload = lambda frp: (",".join(COLS) + "\n" + LINE.replace("3.2", frp)).encode()
+    name = lambda run, country, day: f"in/run={run}/P/{country}/{day}.csv"
+    at = lambda n: dt.datetime(2025, 5, 4, n)
+    batches = [
+        [(name(1, "KRV", "2025-05-01"), at(1), payload("1.0")), (name(1, "KRV", "2025-05-02"), at(1), payload("2.0")),
+         (name(1, "KRV", "latest"), at(1), payload("3.0"))],
+        [(name(3, "KRV", "2025-05-01"), at(3), payload("4.0")), (name(3, "LUM", "latest"), at(3), payload("5.0"))],
+        [(name(2, "KRV", "2025-05-01"), at(2), payload("6.0")), (name(4, "KRV", "2025-05-02"), at(4), b"error")],
+    ]
+    for turn in (0, 1, 1, 2, 2):
+        feed_ingest.process_batch(_files(spark, batches[turn]), turn, str(tmp_path))
+    landed = {(r.source_file, r.frp) for r in feed_ingest.landed_detections(spark, str(tmp_path)).collect()}
+    assert landed == {(name(3, "KRV", "2025-05-01"), "4.0"), (name(1, "KRV", "latest"), "3.0"), (name(3, "LUM", "latest"), "5.0")}
+    on_disk = spark.read.parquet(str(tmp_path / "days"))
+    assert on_disk.where("is_line").count() == 3 and on_disk.count() == 7
+    assert feed_ingest.headerless_files(spark, str(tmp_path)).first().path == name(4, "KRV", "2025-05-02")
