@@ -26,10 +26,11 @@ STUDY_START = dt.date(2025, 2, 1)
 STUDY_END = dt.date(2025, 4, 1)
 
 
-def build_fire_clean(raw: DataFrame) -> DataFrame:
-    """Typed detections: floats, a timestamp from date and HHMM time, point text, file date."""
+def build_fire_clean(raw: DataFrame, *keys: str) -> DataFrame:
+    """Typed detections: floats, a timestamp from date and HHMM time, point text, file date; ``keys`` are passed on."""
     f = {c: strict_float(F.col(c), c).alias(c) for c in FLOAT_COLUMNS}
     return raw.select(
+        *keys,
         "country_id", f["latitude"], f["longitude"],
         F.concat(F.lit("POINT ("), F.col("longitude"), F.lit(" "), F.col("latitude"), F.lit(")")).alias("geometry"),
         f["bright_ti4"], f["scan"], f["track"],
