@@ -33,9 +33,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _softmax(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities, in place of the logits, and the logs of those of the targets.
+
+    States lie between -1 and 1, so the largest logits of all rows are close
+    enough to share one shift.
+    """
+    logits -= logits.max()
+    found = logits[np.arange(len(logits)), targets]
+    np.exp(logits, out=logits)
+    total = np.maximum(logits @ np.ones(logits.shape[1], logits.dtype), np.float32(1e-37))
+    logits /= total[:, None]
+    return logits, found - np.log(total)
 
 
 def lanes(texts: Sequence[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +64,7 @@ def lanes(texts: Sequence[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarra
     if not order:
         return
     steps = -(-order[0][0] // WINDOW) * WINDOW
-    words = np.full((len(order), steps), END, np.int32)
+    words = np.full((len(order), steps), END, np.uint16)
     numbers = np.full((len(order), steps), -1, np.int32)
     for row, (length, lane) in enumerate(order):
         words[row, :length] = np.concatenate([texts[i] for i in dealt[lane]])
@@ -125,20 +134,19 @@ class GatedNetwork:
         return states, kept
 
     def _output(self, states: np.ndarray, targets: np.ndarray) -> tuple:
-        """Log probabilities of the targets, sorted by class, with what the gradient needs."""
+        """Log-probabilities of the targets, sorted by class, with what the gradient needs."""
         w = self.weights
         width = w["word_bias"].shape[1]
         order = np.argsort(targets, kind="stable")
         states, classes, places = states[order], targets[order] // width, targets[order] % width
         bounds = np.searchsorted(classes, np.arange(len(w["word_bias"]) + 1))
         runs = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-        by_class = _log_softmax(states @ w["class"] + w["class_bias"])
+        by_class, found = _softmax(states @ w["class"] + w["class_bias"], classes)
         by_word = w["word_bias"][classes]
         for c, run in runs:
             by_word[run] += states[run] @ w["word"][c]
-        by_word = _log_softmax(by_word)
-        rows = np.arange(len(order))
-        return order, states, classes, places, runs, by_class, by_word, by_class[rows, classes] + by_word[rows, places]
+        by_word, found_word = _softmax(by_word, places)
+        return order, states, classes, places, runs, by_class, by_word, found + found_word
 
     def log_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural log of the probability of each text; the texts are arrays of words that end with ``END``."""
@@ -147,7 +155,7 @@ class GatedNetwork:
         for words, numbers in lanes(texts, LANES):
             n = words.shape[1]
             state = np.zeros((n, len(self.weights["state"])), np.float32) if state is None else state[:n]
-            last = np.full(n, END) if last is None else last[:n]
+            last = np.full(n, END, words.dtype) if last is None else last[:n]
             states, _ = self._states(np.vstack([last, words[:-1]]), state)
             order, *_, found = self._output(states[1:].reshape(-1, state.shape[1]), words.ravel())
             total += np.bincount(numbers.ravel()[order] + 1, found, len(total))
@@ -161,7 +169,7 @@ class GatedNetwork:
         for words, numbers in lanes(texts, n_lanes):
             n = words.shape[1]
             state = np.zeros((n, len(self.weights["state"])), np.float32) if state is None else state[:n]
-            last = np.full(n, END) if last is None else last[:n]
+            last = np.full(n, END, words.dtype) if last is None else last[:n]
             inputs = np.vstack([last, words[:-1]])
             states, kept = self._states(inputs, state)
             self._step(inputs, words, numbers.ravel() >= 0, states, kept, n_lanes)
@@ -174,12 +182,11 @@ class GatedNetwork:
         )
         rows = np.arange(len(order))
         wrong = []
-        for logs, target in ((by_class, classes), (by_word, places)):
-            np.exp(logs, out=logs)
-            logs[rows, target] -= 1
+        for probabilities, target in ((by_class, classes), (by_word, places)):
+            probabilities[rows, target] -= 1
             if not used.all():
-                logs *= used[order][:, None]
-            wrong.append(logs)
+                probabilities *= used[order][:, None]
+            wrong.append(probabilities)
         grads = {"class": sorted_states.T @ wrong[0], "class_bias": wrong[0].sum(axis=0)}
         grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
         back = wrong[0] @ w["class"].T
