@@ -27,26 +27,27 @@ _MARKUP = "(?is)" + "|".join([
     rf"(<a(?=[\s/>]){_ATTRIBUTES}>)",
     rf"</?[a-z]{_ATTRIBUTES}>",
 ])
-_REFERENCES = r"&(?:#\d+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|[^&]++|&"
+#: A named reference may lack its semicolon unless a letter, a digit or ``=`` follows.
+_REFERENCES = r"&(?:#\d++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))|[^&]++|&"
 
 
 def _special_references() -> str:
     """JSON of all named character references, and of the numbers that HTML reads as Windows-1252."""
-    named = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+    named = {f"&{name}": text for name, text in html5.items()}
     return json.dumps(named | {ref: markup.unescape(ref) for ref in (f"&#{n};" for n in range(128, 160))})
 
 
 def unescape_references(value: Column) -> Column:
-    """Decode all character references that end in a semicolon."""
+    """Decode all character references, also those old ones that need no semicolon."""
     special = F.from_json(F.lit(_special_references()), "map<string,string>")
 
     def decoded(part: Column) -> Column:
-        hexadecimal = F.conv(F.regexp_extract(part, "^&#[xX](.+);$", 1), 16, 10)
-        number = F.when(part.rlike("^&#[xX]"), hexadecimal).otherwise(F.regexp_extract(part, r"^&#(\d+);$", 1)).try_cast("long")
+        hexadecimal = F.conv(F.regexp_extract(part, "^&#[xX]([^;]+)", 1), 16, 10)
+        number = F.when(part.rlike("^&#[xX]"), hexadecimal).otherwise(F.regexp_extract(part, r"^&#(\d+)", 1)).try_cast("long")
         valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
         letter = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise("\ufffd")
         known = F.try_element_at(special, F.when(number.isNull(), part).otherwise(F.concat(F.lit("&#"), number, F.lit(";"))))
-        return F.when(part.rlike("^&.*;$"), F.coalesce(known, F.when(part.startswith("&#"), letter), part)).otherwise(part)
+        return F.when(part.rlike("^&."), F.coalesce(known, F.when(part.startswith("&#"), letter), part)).otherwise(part)
 
     parts = F.regexp_extract_all(value, F.lit(_REFERENCES), F.lit(0))
     return F.when(F.contains(value, F.lit("&")), F.array_join(F.transform(parts, decoded), "")).otherwise(value)

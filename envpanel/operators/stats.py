@@ -210,11 +210,14 @@ def ols_terms(solved: DataFrame, keys: Sequence[str], x1: str, x2: str,
 
 
 def ols_fit_summary(solved: DataFrame) -> DataFrame:
-    """Sizes, R squared, F test, log-likelihood, AIC and BIC of a two-regressor fit."""
+    """Sizes, R squared, F test, log-likelihood, AIC and BIC of a two-regressor fit.
+
+    A fit without any residual has no F statistic and no finite likelihood: these are NULL.
+    """
     c = F.col
     n = c("n").cast("double")
     r2 = c("r_squared")
-    f = (r2 / 2.0) / ((1.0 - r2) / c("df_resid"))
+    f = F.try_divide(r2 / 2.0, (1.0 - r2) / c("df_resid"))
     d2 = c("df_resid").cast("double")
     llf = -n / 2.0 * (F.lit(math.log(2 * math.pi)) + F.log(c("ssr") / n) + 1.0)
     return solved.select(

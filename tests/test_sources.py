@@ -101,6 +101,15 @@ def test_links_by_hand(spark):
     ]
 
 
+def test_references_without_a_semicolon(spark):
+    # Made-up values: old names count without a semicolon unless a letter, a digit or = follows.
+    values = ["a&amp-b.csv", "a&ampb.csv", "a?x=1&copy=2.csv", "&#65.csv", "&#x42.csv", "&lt&gt.csv", "&alpha.csv", "&alpha;.csv", "&.csv", "a&#.csv"]
+    page = "".join(f'<a href="{v}">x</a>' for v in values)
+    pages = spark.createDataFrame([(1, "https://example.org/", page)], "page_id bigint, url string, html string")
+    assert [r.href for r in csv_links(pages).orderBy("link_no").collect()] == [
+        "a&-b.csv", "a&ampb.csv", "a?x=1&copy=2.csv", "A.csv", "B.csv", "<>.csv", "&alpha.csv", "α.csv", "&.csv", "a&#.csv"]
+
+
 class _Anchors(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from envpanel.functions.distributions import condition_number_3x3, t_quantile, t_two_sided_p
 from tests.numpy_distributions import t_quantiles, t_two_sided_p_values
 from envpanel.operators.decompose import seasonal_decompose
+from envpanel.operators import stats
 from envpanel.operators.stats import (
     correlation_matrix, correlation_of_columns, grouped_describe, lagged_correlation,
     ols_fit_summary, ols_moments, ols_residual_diagnostics, ols_solve, ols_terms, trendline,
@@ -192,3 +193,12 @@ def test_residual_diagnostics_match_numpy(spark):
     assert r.jarque_bera == pytest.approx(len(e) / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4))
     assert r.condition_number == pytest.approx(np.linalg.cond(x))
     assert set(diagnostics(rows[:2]).first()) == {None}
+
+
+def test_fit_without_residuals_has_no_f_statistic(spark):
+    rows = [(0, float(a + 2 * b), float(a), float(b)) for a, b in [(1, 2), (2, 1), (3, 5), (4, 4), (8, 1)]]
+    df = spark.createDataFrame(rows, "k int, y double, a double, b double")
+    fit = stats.ols_fit_summary(stats.ols_solve(stats.ols_moments(df, ["k"], "y", "a", "b"))).first()
+    assert fit.n == 5 and abs(fit.r_squared - 1) < 1e-12 and (fit.f_statistic is None or fit.f_statistic > 1e12)
+    flat = spark.createDataFrame([(1.0, 0.0, 5, 2)], "r_squared double, ssr double, n long, df_resid long")
+    assert stats.ols_fit_summary(flat).first().f_statistic is None
