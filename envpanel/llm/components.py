@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpanel.session import scratch_path, write_and_read
@@ -25,7 +25,8 @@ class Comparison:
     nodes differ in at most ``most_apart`` of its bits. ``measure`` takes pairs
     ``a`` and ``b`` and adds ``linked`` and ``distance``. Distances obey the
     triangle inequality, linked nodes are at most ``reach`` apart, and NULL
-    stands for a distance that is not known.
+    stands for a distance that is not known. If a link can be told from the
+    column ``content`` of ``sketches``, ``confirm`` does so for two of them.
     """
 
     sketches: DataFrame
@@ -33,6 +34,7 @@ class Comparison:
     most_apart: int
     reach: float
     measure: Callable[[DataFrame], DataFrame]
+    confirm: Callable[[Column, Column], Column] | None = None
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -83,7 +85,8 @@ def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Com
     of copies without comparing the copies with each other. Then nodes with a
     common leader that are still in different components are compared with each
     other, unless their distances from the leader or their sketches rule a link
-    out. These tests are part of the join, so only likely links leave it.
+    out. These tests, and ``confirm`` after them, are part of the join, so only
+    likely or certain links leave it. It still looks at each two of these nodes.
     """
     ends = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = _stored(members.join(ends.select("key"), "key"), "buckets")
@@ -100,8 +103,9 @@ def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Com
     rows = _labelled(measured.select("a", "b", "distance").union(leading), connected_components(links), "b", "label")
     parted = rows.groupBy("a").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
     rows = rows.join(parted.select("a"), "a").join(comparison.sketches.withColumnRenamed("node", "b"), "b")
-    rows = _stored(rows.select(F.col("a").alias("leader"), F.col("b").alias("node"), "label", "distance", "sketch"), "followers")
-    other = rows.select("leader", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "distance", "sketch")))
+    known = ["label", "distance", "sketch"] + (["content"] if comparison.confirm else [])
+    rows = _stored(rows.select(F.col("a").alias("leader"), F.col("b").alias("node"), *known), "followers")
+    other = rows.select("leader", *(F.col(c).alias(f"other_{c}") for c in ("node", *known)))
     apart = reduce(add, (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(comparison.words)))
     likely = (
         (rows["leader"] == other["leader"])
@@ -110,5 +114,8 @@ def components_in_buckets(members: DataFrame, prepare: Callable[[DataFrame], Com
         & F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= comparison.reach, F.lit(True))
         & (apart <= comparison.most_apart)
     )
+    if comparison.confirm:
+        likely = likely & comparison.confirm(F.col("content"), F.col("other_content"))
     pairs = rows.join(other, likely).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    return connected_components(links.union(comparison.measure(pairs).where("linked").select("a", "b")))
+    more = pairs if comparison.confirm else comparison.measure(pairs).where("linked").select("a", "b")
+    return connected_components(links.union(more))

@@ -23,6 +23,9 @@ EDITS = 2
 #: Shorter lines are removed only if they are equal: two edits would change what they say.
 LEAST_CHARS = 20
 
+#: Longs in the sketch of a line.
+PAIR_WORDS = 4
+
 _BAND = 2 * EDITS + 1
 
 
@@ -76,10 +79,21 @@ def within_edits(a: Column, b: Column) -> Column:
     return (F.abs(longer) <= EDITS) & (F.call_function("shiftright", ends, longer + EDITS).bitwiseAND(F.lit(1)) == 1)
 
 
-def _letter_parities(line: Column) -> Column:
-    """64 bits that say which letters, in 64 classes, occur an odd number of times. An edit changes two at most."""
-    bit = lambda letter: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), F.lit(64)))
-    return F.array(F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(bit(letter))))
+def _pair_parities(line: Column) -> Column:
+    """``PAIR_WORDS`` longs that say which pairs of neighbouring letters, in classes, occur an odd number of times.
+
+    An edit removes two pairs and adds two at most, so it changes at most four bits.
+    """
+
+    def parities(letters: Column) -> Column:
+        pairs = F.transform(letters, lambda letter, i: F.pmod(F.hash(letter, F.get(letters, i + 1)), F.lit(64 * PAIR_WORDS)))
+        bit = lambda pair, word: F.when(F.shiftright(pair, 6) == word, F.call_function("shiftleft", F.lit(1).cast("long"), pair % 64))
+        fold = lambda bound, word: F.aggregate(
+            bound, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.coalesce(bit(pair, word), F.lit(0).cast("long")))
+        )
+        return F.transform(F.array(pairs), lambda bound: F.array(*(fold(bound, word) for word in range(PAIR_WORDS))))[0]
+
+    return F.transform(F.array(F.split(line, "")), parities)[0]
 
 
 def _line_classes(lines: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def _line_classes(lines: DataFrame) -> DataFrame:
 
     def prepare(nodes: DataFrame) -> Comparison:
         texts = long.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        texts = texts.select("node", "line", _letter_parities(F.col("line")).alias("sketch"))
+        texts = texts.select("node", "line", _pair_parities(F.col("line")).alias("sketch"))
         texts = write_and_read(texts, scratch_path(lines.sparkSession, "lines"))
 
         def measure(pairs: DataFrame) -> DataFrame:
@@ -98,7 +112,8 @@ def _line_classes(lines: DataFrame) -> DataFrame:
             linked = within_edits(F.col("line_a"), F.col("line_b"))
             return both.select("a", "b", linked.alias("linked"), F.lit(None).cast("double").alias("distance"))
 
-        return Comparison(texts.select("node", "sketch"), 1, 2 * EDITS, EDITS, measure)
+        sketches = texts.select("node", "sketch", F.col("line").alias("content"))
+        return Comparison(sketches, PAIR_WORDS, 4 * EDITS, EDITS, measure, within_edits)
 
     return components_in_buckets(members, prepare)
 

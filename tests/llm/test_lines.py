@@ -32,6 +32,15 @@ def test_automaton_equals_edit_distance(spark):
     assert [r.near for r in found] == [distance(r.a, r.b) <= line_dedup.EDITS for r in found]
 
 
+def test_an_edit_changes_few_bits_of_a_sketch(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcé d", k=rng.randrange(30))) for _ in range(200)]
+    table = spark.createDataFrame([(a, edited(rng, a, line_dedup.EDITS)) for a in lines], "a string, b string")
+    sketches = table.select(*(line_dedup._pair_parities(F.col(c)).alias(c) for c in "ab")).collect()
+    bits = [sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(r.a, r.b)) for r in sketches]
+    assert max(bits) <= 4 * line_dedup.EDITS
+
+
 def expected_texts(texts):
     """Compares every two distinct lines."""
     split = [t.split("\n") if t is not None else [] for t in texts]
@@ -61,6 +70,19 @@ def test_texts_match_brute_force(spark):
     assert all(len(r.line_classes or []) == (0 if t is None else t.count("\n") + 1) for r, t in zip(rows, texts))
 
 
+def test_variants_of_a_template(spark):
+    """Each line has one word replaced by a long one, so few lie within two edits of each other."""
+    rng = random.Random(9)
+    words = [w * 2 for w in "alpha bravo delta gamma kappa omega sigma theta".split()]
+    texts = []
+    for _ in range(60):
+        line = list(words)
+        line[rng.randrange(8)] = rng.choice(["quartz", "quarts", "quay", "jinxed", "jinx"]) + rng.choice(["", "s"])
+        texts.append(" ".join(line))
+    rows = line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == expected_texts(texts)
+
+
 def test_no_documents_and_very_long_lines(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
     long = "word " * 20_000
