@@ -30,10 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and all without an id."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return kept.unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near-duplicates, and one of fully repeated rows.
+
+    Rows without an id are compared like others. They go by a number made from
+    their columns, above the ids, so that a document with an id is preferred.
+    """
+    made = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(*docs.columns), 2)
+    numbered = docs.withColumn("__row", F.coalesce(F.col("doc_id").cast("long"), made))
+    groups = near_duplicates.near_duplicate_components(numbered, "__row")
+    return numbered.join(groups.where("kept").select("__row"), "__row", "left_semi").select(docs.columns).distinct()
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
