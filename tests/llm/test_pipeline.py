@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from envpanel.session import read_table
 from tests.llm.rows import documents
@@ -29,3 +31,12 @@ def test_documents_without_an_id_are_kept(spark, small):
 def test_ids_are_decoded_again(spark, small):
     row = corpus_pipeline.encode_documents(spark, documents(spark, ["plain words"]), small).first()
     assert row.decoded_sha256 == hashlib.sha256(b"plain words").hexdigest()
+
+
+def test_one_of_fully_repeated_rows_stays(spark, small):
+    docs = documents(spark, ["one two three four five", "six seven eight nine ten"])
+    without_id = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs).union(docs), small).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.limit(1).union(without_id).union(without_id), small).collect()
+    assert sorted((r.doc_id is None, r.text) for r in kept) == [(False, "one two three four five"), (True, "six seven eight nine ten")]
