@@ -112,8 +112,7 @@ def _line_classes(lines: DataFrame) -> DataFrame:
             linked = within_edits(F.col("line_a"), F.col("line_b"))
             return both.select("a", "b", linked.alias("linked"), F.lit(None).cast("double").alias("distance"))
 
-        sketches = texts.select("node", "sketch", F.col("line").alias("content"))
-        return Comparison(sketches, PAIR_WORDS, 4 * EDITS, EDITS, measure, within_edits)
+        return Comparison(texts.select("node", "sketch"), PAIR_WORDS, 4 * EDITS, EDITS, measure)
 
     return components_in_buckets(members, prepare)
 
