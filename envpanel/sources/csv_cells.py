@@ -28,11 +28,10 @@ def file_cells(files: DataFrame, key: str, content: str = "content", fallback: s
     not UTF-8 and have no byte-order mark are read in the charset ``fallback``.
     """
     records = files.select(F.col(key), csv_records(decode_payload(F.col(content), fallback)).alias("records"))
-    rows = records.select(
-        key,
-        split_cells(F.get("records", F.lit(0))).alias("names"),
-        F.posexplode(F.slice("records", 2, F.greatest(F.size("records"), F.lit(1)))).alias("row", "record"),
-    )
+    # The header is read before the records are told apart, or each of them would carry all others along.
+    records = records.select(key, "records", split_cells(F.get("records", F.lit(0))).alias("names"))
+    data = F.slice("records", 2, F.greatest(F.size("records"), F.lit(1)))
+    rows = records.select(key, "names", F.posexplode(data).alias("row", "record"))
     cells = rows.select(key, "names", "row", F.posexplode(split_cells(F.col("record"))).alias("place", "cell"))
     return cells.select(
         key,

@@ -132,16 +132,15 @@ def parse_detections(files: DataFrame) -> DataFrame:
     t = with_text(files).where(F.col("__text").isNotNull())
     # The text starts at the first name, so a quote before it is gone and the one after it is left.
     names = F.transform(split_cells(F.col("__lines")[0]), lambda c: F.btrim(c, F.lit('"')))
-    t = t.select(
-        "path",
-        names.alias("__names"),
-        F.posexplode(F.slice(F.col("__lines"), 2, F.greatest(F.size(F.col("__lines")), F.lit(1)))).alias("__line_no", "__line"),
-    ).where(F.col("__line") != "")
+    places = F.array(*(F.array_position(names, F.lit(name)).cast("int") - 1 for name in DETECTION_COLUMNS))
+    # The header is read before the lines are told apart, or each of them would carry the whole file along.
+    t = t.select("path", "__lines", places.alias("__places"))
+    data = F.slice(F.col("__lines"), 2, F.greatest(F.size(F.col("__lines")), F.lit(1)))
+    t = t.select("path", "__places", F.explode(data).alias("__line")).where(F.col("__line") != "")
     t = t.withColumn("__cells", split_cells(F.col("__line")))
-    picks = []
-    for name in DETECTION_COLUMNS:
-        place = F.array_position(F.col("__names"), F.lit(name)).cast("int") - 1
-        picks.append(F.nullif(F.get("__cells", place), F.lit("")).alias(name))
+    picks = [
+        F.nullif(F.get("__cells", F.col("__places")[i]), F.lit("")).alias(name) for i, name in enumerate(DETECTION_COLUMNS)
+    ]
     return t.select(
         *picks, first_iso_date(F.col("path")).alias("measurement_date"), F.col("path").alias("source_file")
     )

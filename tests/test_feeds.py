@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from envpanel.sources import feed_files as ff
+from envpanel.sources.csv_cells import file_cells
 from envpanel.streaming import feed_ingest
 
 COLS = ff.DETECTION_COLUMNS
@@ -225,3 +226,23 @@ def test_refetched_day_leaves_no_old_rows_on_disk(spark, tmp_path):
     on_disk = spark.read.parquet(str(tmp_path / "days"))
     assert on_disk.where("is_line").count() == 3 and on_disk.count() == 7
     assert feed_ingest.headerless_files(spark, str(tmp_path)).first().path == name(4, "KRV", "2025-05-02")
+
+
+def _columns_beside_lines(df):
+    """Columns that each line or cell of a file carries along when it becomes a row."""
+    found, nodes = [], [df._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Generate":
+            output = node.output()
+            found.append({output.apply(i).name() for i in range(output.size())})
+        children = node.children()
+        nodes.extend(children.apply(i) for i in range(children.size()))
+    return found
+
+
+def test_lines_do_not_carry_their_file_along(spark):
+    files = spark.createDataFrame([("a/b/c/d/2025-03-01.csv", bytearray(b"country_id,frp\nX,1\n"))], "path string, content binary")
+    assert _columns_beside_lines(ff.parse_detections(files)) == [{"path", "__places", "__line"}]
+    cells = _columns_beside_lines(file_cells(files, "path"))
+    assert len(cells) == 2 and not any("records" in columns for columns in cells)
