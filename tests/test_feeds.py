@@ -246,3 +246,14 @@ def test_lines_do_not_carry_their_file_along(spark):
     assert _columns_beside_lines(ff.parse_detections(files)) == [{"path", "__places", "__line"}]
     cells = _columns_beside_lines(file_cells(files, "path"))
     assert len(cells) == 2 and not any("records" in columns for columns in cells)
+
+
+def test_daily_counts_of_a_long_file(spark):
+    lines = [f"QAD,14.{i},101.5,330.1,0.4,0.4,2025-03-0{1 + i % 2},600,N,VIIRS,n,2.0NRT,300.5,0.5,D" for i in range(30_000)]
+    content = bytearray("\r\n".join([",".join(COLS), *lines]).encode())
+    row = ("incoming/run=1/VIIRS_SNPP_NRT/QAD/2025-03-02.csv", dt.datetime(2025, 3, 3), content)
+    work = tempfile.mkdtemp()
+    spark.createDataFrame([row], feed_ingest.FEED_SCHEMA).write.parquet(f"{work}/incoming")
+    feed_ingest.start_feed_ingest(spark, f"{work}/incoming", f"{work}/target", f"{work}/checkpoint").awaitTermination()
+    counts = {tuple(r) for r in feed_ingest.daily_counts(spark, f"{work}/target").collect()}
+    assert counts == {("QAD", dt.date(2025, 3, day), 15_000, 7_500.0) for day in (1, 2)}
