@@ -20,6 +20,9 @@ FLOAT_COLUMNS = ["latitude", "longitude", "bright_ti4", "scan", "track", "bright
 # Kelvin to Celsius offset for brightness temperatures.
 KELVIN_OFFSET = 273.15
 
+# Detections that one task groups.
+SPREAD_ROWS = 400_000
+
 # The fire study: one province, February and March 2025.
 STUDY_PROVINCE = "Mae Sarang"
 STUDY_START = dt.date(2025, 2, 1)
@@ -110,6 +113,16 @@ def build_fire_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_copies_together(raw: DataFrame, rows: int = SPREAD_ROWS) -> DataFrame:
+    """The detections with all copies of one in the same partition, of about ``rows`` rows at most.
+
+    Nearly every detection is a group of its own. Grouping them takes memory for
+    all rows of a task, so more rows get more tasks.
+    """
+    least = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(max(least, raw.count() // rows + 1), *DETECTION_COLUMNS)
+
+
 # ---------------------------------------------------------------- queries
 
 def fire_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -190,7 +203,7 @@ def country_daily_fire_summary(spark: SparkSession, base: str) -> DataFrame:
 def fire_detection_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Distinct detections across overlapping daily files, with the first file and copy counts."""
     raw = read_table(spark, base, "fire_detections_raw")
-    return raw.groupBy(*DETECTION_COLUMNS).agg(
+    return with_copies_together(raw).groupBy(*DETECTION_COLUMNS).agg(
         F.min("source_file").alias("first_source_file"),
         F.count(F.lit(1)).alias("n_copies"),
         F.countDistinct("source_file").alias("n_files"),

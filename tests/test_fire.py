@@ -135,3 +135,18 @@ def test_point_in_overlapping_parts_matches_once(spark):
     points = spark.createDataFrame([(0.5, 1.0), (1.5, 1.0), (2.5, 1.0), (3.5, 1.0)], "x double, y double")
     found = points_in_polygons(points, "x", "y", features, "fid", cell_size=0.5)
     assert sorted(r.x for r in found.collect()) == [0.5, 1.5, 2.5]
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_more_detections_are_grouped_by_more_tasks(spark, small):
+    rows = [(str(i % 500), *(["1"] * (len(fire.DETECTION_COLUMNS) - 1)), f"file {i}") for i in range(1000)]
+    raw = spark.createDataFrame(rows, [*fire.DETECTION_COLUMNS, "source_file"])
+    spread = fire.with_copies_together(raw, rows=50)
+    assert spread.rdd.getNumPartitions() == 21
+    places = spread.select("country_id", F.spark_partition_id().alias("part")).distinct()
+    assert places.count() == 500 and places.groupBy("part").count().agg(F.max("count")).first()[0] < 100
+    plan = fire.fire_detection_dedup(spark, small)
+    assert "REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString() and _exchanges(plan) == 1
