@@ -190,7 +190,7 @@ def all_province_daily_hotspots(spark: SparkSession, base: str) -> DataFrame:
 def country_daily_fire_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per country and day: distinct detections by day and night, fire power, brightness."""
     raw = read_table(spark, base, "fire_detections_raw")
-    rows = raw.select(*DETECTION_COLUMNS).where(F.col("acq_date").try_cast("date").isNotNull()).distinct()
+    rows = with_copies_together(raw.select(*DETECTION_COLUMNS)).where(F.col("acq_date").try_cast("date").isNotNull()).distinct()
     return rows.groupBy("country_id", F.col("acq_date").try_cast("date").alias("acq_date")).agg(
         F.count(F.lit(1)).alias("detections"),
         F.count_if(F.col("daynight") == "D").alias("day_detections"),

@@ -150,3 +150,8 @@ def test_more_detections_are_grouped_by_more_tasks(spark, small):
     assert places.count() == 500 and places.groupBy("part").count().agg(F.max("count")).first()[0] < 100
     plan = fire.fire_detection_dedup(spark, small)
     assert "REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString() and _exchanges(plan) == 1
+
+
+def test_daily_summary_spreads_detections_before_copies_are_dropped(spark, small):
+    plan = fire.country_daily_fire_summary(spark, small)
+    assert "REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString() and _exchanges(plan) == 2
