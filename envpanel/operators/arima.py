@@ -22,9 +22,11 @@ from pyspark.sql.types import (
 
 from envpanel.functions.distributions import incomplete_beta
 from envpanel.operators import arma
-from envpanel.session import ship_package
+from envpanel.session import scratch_path, ship_package, write_and_read
 
 MIN_LENGTH = 12
+#: Series that are fitted together where many orders are tried: enough to share the cost of each array operation.
+BATCH_SERIES = 100
 
 
 def _status(y: np.ndarray) -> str:
@@ -162,35 +164,38 @@ def arima_order_selection(df: DataFrame, keys: Sequence[str], time_col: str, val
                           max_p: int = 2, max_d: int = 2, max_q: int = 2) -> DataFrame:
     """Per series, the (p, d, q) with the lowest AIC; ties go to the smaller p + d + q, then p, then d.
 
-    Every candidate order of every series is its own ``applyInPandas``
-    group, so the fits run in parallel; the winner per series is then a
-    ``min_by`` over (aic, p + d + q, p, d).
+    Each series becomes one row, and every candidate order of about
+    ``BATCH_SERIES`` of them is one ``applyInPandas`` group, whose series are
+    fitted together. The winner per series is then a ``min_by`` over
+    (aic, p + d + q, p, d).
     """
     keys = list(keys)
+    spark = df.sparkSession
+    point = F.struct(F.col(time_col).isNull().alias("undated"), F.col(time_col).alias("time"), F.col(value_col).try_cast("double").alias("value"))
+    series = df.groupBy(*keys).agg(F.sort_array(F.collect_list(point))["value"].alias("__values"))
+    series = write_and_read(series, scratch_path(spark, "series"))
+    batches = max(math.ceil(series.count() / BATCH_SERIES), 1)
     orders = [(p, d, q) for d in range(max_d + 1) for p in range(max_p + 1) for q in range(max_q + 1)]
     grid = F.array(*[F.struct(F.lit(p).alias("__p"), F.lit(d).alias("__d"), F.lit(q).alias("__q")) for p, d, q in orders])
-    rows = df.select(*keys, time_col, value_col, F.inline(grid))
+    rows = series.select(*keys, "__values", F.pmod(F.xxhash64(*keys), F.lit(batches)).alias("__batch"), F.inline(grid))
     schema = StructType(_key_fields(df, keys) + [
         StructField("p", IntegerType()), StructField("d", IntegerType()), StructField("q", IntegerType()),
         StructField("aic", DoubleType()), StructField("status", StringType()),
     ])
 
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf, time_col, value_col)
-        p, d, q = int(pdf["__p"].iloc[0]), int(pdf["__d"].iloc[0]), int(pdf["__q"].iloc[0])
-        status = _status(y)
-        aic = None
-        if status == "ok":
-            *_, llf = arma.fit_arma(arma.difference(y, d), p, q)
-            if math.isfinite(llf):
-                aic = -2 * llf + 2 * (p + q + 1)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(p=p, d=d, q=q, aic=aic, status=status)
-        return pd.DataFrame([row])
-
-    ship_package(df.sparkSession)
-    order_keys = [*keys, "__p", "__d", "__q"]
-    fits = _spread(rows, order_keys).groupBy(*order_keys).applyInPandas(fit_one, schema)
+    def fit_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        p, d, q = (int(pdf[c].iloc[0]) for c in ("__p", "__d", "__q"))
+        values = [np.asarray(v, dtype=float) for v in pdf["__values"]]
+        out = pdf[keys].assign(p=p, d=d, q=q, status=[_status(y) for y in values])
+        usable = np.flatnonzero(out["status"] == "ok")
+        llf = [fit[3] for fit in arma.fit_many([arma.difference(values[i], d) for i in usable], p, q)]
+        found = dict(zip(usable.tolist(), llf))
+        out["aic"] = [-2 * found[i] + 2 * (p + q + 1) if math.isfinite(found.get(i, math.nan)) else None for i in range(len(out))]
+        return out
+
+    ship_package(spark)
+    group = ["__p", "__d", "__q", "__batch"]
+    fits = _spread(rows, group).groupBy(*group).applyInPandas(fit_batch, schema)
     rank = F.struct(F.round("aic", 9).alias("a"), (F.col("p") + F.col("d") + F.col("q")).alias("s"), "p", "d")
     best = fits.groupBy(*keys).agg(
         F.min_by(F.struct("p", "d", "q", "aic", "status"), F.when(F.col("aic").isNotNull(), rank)).alias("__b"),

@@ -1,6 +1,6 @@
 """Per-series ARMA estimation helpers used inside Spark's grouped pandas tasks.
 
-These run on one short series at a time (one group of ``applyInPandas``):
+These run on short series, one or a batch of them at a time:
 
 * the exact Gaussian log-likelihood of a zero-mean ARMA(p, q) series comes
   from a Kalman filter on the companion state-space form, started from the
@@ -8,7 +8,9 @@ These run on one short series at a time (one group of ``applyInPandas``):
   1980), with the innovation variance concentrated out;
 * stationarity and invertibility are enforced by mapping unconstrained
   values through partial autocorrelations (Monahan 1984; Jones 1980);
-* the likelihood is maximised with a Nelder-Mead simplex from several starting points.
+* the likelihood is maximised with a Nelder-Mead simplex from several starting
+  points. All starts of many series move at once, so that one array operation
+  serves them all.
 """
 
 from __future__ import annotations
@@ -23,14 +25,12 @@ STEADY_TOLERANCE = 1e-13
 
 
 def constrain(u: np.ndarray) -> np.ndarray:
-    """Unconstrained values -> coefficients of a stationary AR polynomial."""
+    """Unconstrained values -> coefficients of a stationary AR polynomial, for one row or many."""
     r = np.tanh(np.asarray(u, dtype=float))
-    phi = np.zeros(0)
-    for k, rk in enumerate(r):
-        new = np.empty(k + 1)
-        new[:k] = phi - rk * phi[::-1]
-        new[k] = rk
-        phi = new
+    phi = r[..., :0]
+    for k in range(r.shape[-1]):
+        rk = r[..., k:k + 1]
+        phi = np.concatenate([phi - rk * phi[..., ::-1], rk], axis=-1)
     return phi
 
 
@@ -173,83 +173,139 @@ def loglike(w, phi, theta):
     return llf, sigma2
 
 
+def log_likelihoods(w, lengths, phi, theta):
+    """``loglike`` of many series, the columns of w, each under the model in the same row of phi and theta.
+
+    Series shorter than w are filled up; ``lengths`` tells where they end. The
+    shocks follow from a series and what came before it, which adds an unknown
+    to each of its first max(p, q) values. Given their covariance, the unknowns
+    are integrated out. This equals the Kalman filter's likelihood.
+    """
+    (n, size), p, q = w.shape, phi.shape[1], theta.shape[1]
+    m = max(p, q, 1)
+    x = np.zeros((n, m + 1, size))
+    x[:, 0] = w
+    for i in range(min(p, n - 1)):
+        x[i + 1:, 0] -= phi[:, i] * w[:n - i - 1]
+    x[np.arange(m), np.arange(1, m + 1)] = 1.0
+    lags = [(i + 1, np.ascontiguousarray(theta[:, i])) for i in range(q)]
+    for t in range(1, n) if q else ():
+        for lag, coefficient in lags[:t]:
+            x[t] -= coefficient * x[t - lag]
+    x *= (np.arange(n)[:, None] < lengths)[:, None]
+    products = np.einsum("tib,tjb->bij", x, x)
+
+    T, g = np.zeros((size, m, m)), np.zeros((size, m))
+    T[:, :p, 0] = phi
+    T[:, np.arange(m - 1), np.arange(1, m)] = 1.0
+    g[:, :p] += phi
+    g[:, :q] += theta
+    steady = np.eye(m * m) - np.einsum("bij,bkl->bikjl", T, T).reshape(size, m * m, m * m)
+    stationary = np.linalg.det(steady) != 0
+    steady[~stationary] = np.eye(m * m)
+    V = np.linalg.solve(steady, (g[:, :, None] * g[:, None, :]).reshape(size, m * m, 1)).reshape(size, m, m)
+    with np.errstate(all="ignore"):
+        spread = np.eye(m) + products[:, 1:, 1:] @ V
+        determinant = np.linalg.det(spread)
+        known = stationary & (determinant > 0) & np.isfinite(determinant)
+        spread[~known] = np.eye(m)
+        scaled = np.linalg.solve(spread, products[:, 1:, :1])
+        before = V @ scaled
+        rest = x[:, 0]
+        for i in range(m):
+            rest -= before[:, i, 0] * x[:, i + 1]
+        ssum = np.einsum("tb,tb->b", rest, rest) + (scaled * before).sum(axis=(1, 2))
+        llf = -0.5 * lengths * (math.log(2 * math.pi) + np.log(ssum / lengths) + 1.0) - 0.5 * np.log(determinant)
+    return np.where(known & (ssum > 0) & np.isfinite(llf), llf, -math.inf)
+
+
 def nelder_mead(f, x0, step=0.5, max_iter=600, xatol=1e-7, fatol=1e-9):
-    """Minimise f from x0 with the Nelder-Mead simplex method: the best point, its value and whether it converged."""
-    n = len(x0)
-    if n == 0:
-        return np.zeros(0), f(np.zeros(0)), True
-    pts = [np.asarray(x0, float)]
-    for i in range(n):
-        e = np.array(x0, float)
-        e[i] += step
-        pts.append(e)
-    vals = [f(p) for p in pts]
-    converged = False
+    """Minimise f with the Nelder-Mead simplex method from every row of x0.
+
+    f takes points as rows and the number of the search that each belongs to.
+    Returns for each search the best point, its value and whether it converged.
+    """
+    size, n = np.shape(x0)
+    points = np.repeat(np.asarray(x0, float)[:, None], n + 1, axis=1)
+    points[:, np.arange(1, n + 1), np.arange(n)] += step
+    at = lambda x, search: f(x.reshape(-1, n), np.repeat(search, x.shape[1])).reshape(x.shape[:-1])
+    values, converged = at(points, np.arange(size)), np.zeros(size, bool)
     for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= fatol and max(np.max(np.abs(p - pts[0])) for p in pts[1:]) <= xatol:
-            converged = True
+        order = np.argsort(values, axis=1)
+        points, values = np.take_along_axis(points, order[:, :, None], 1), np.take_along_axis(values, order, 1)
+        extent = np.abs(points[:, 1:] - points[:, :1]).max(axis=(1, 2), initial=0.0)
+        converged = (values[:, -1] - values[:, 0] <= fatol) & (extent <= xatol)
+        moving = np.flatnonzero(~converged)
+        if not len(moving):
             break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            if fe < fr:
-                pts[-1], vals[-1] = xe, fe
-            else:
-                pts[-1], vals[-1] = xr, fr
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            if fr < vals[-1]:
-                xc = centroid + 0.5 * (xr - centroid)
-            else:
-                xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < min(fr, vals[-1]):
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, n + 1):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    best = int(np.argmin(vals))
-    return pts[best], vals[best], converged
+        p, v = points[moving], values[moving]
+        centroid = p[:, :-1].mean(axis=1)
+        # Reflected, expanded, and contracted on the far and on the near side.
+        tried = centroid[:, None] + np.array([1.0, 2.0, 0.5, -0.5])[:, None] * (centroid - p[:, -1])[:, None]
+        found = at(tried, moving)
+        reflected, expanded = found[:, 0], found[:, 1]
+        contract = reflected >= v[:, -2]
+        choice = np.where(
+            contract, np.where(reflected < v[:, -1], 2, 3), np.where((reflected < v[:, 0]) & (expanded < reflected), 1, 0))
+        every = np.arange(len(moving))
+        chosen = found[every, choice]
+        shrink = contract & (chosen >= np.minimum(reflected, v[:, -1]))
+        p[~shrink, -1], v[~shrink, -1] = tried[every, choice][~shrink], chosen[~shrink]
+        if shrink.any():
+            p[shrink, 1:] = p[shrink, :1] + 0.5 * (p[shrink, 1:] - p[shrink, :1])
+            v[shrink, 1:] = at(p[shrink, 1:], moving[shrink])
+        points[moving], values[moving] = p, v
+    every, best = np.arange(size), np.argmin(values, axis=1)
+    return points[every, best], values[every, best], converged
 
 
 def fit_arma(w, p: int, q: int, starts: tuple[float, ...] = STARTS):
-    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf).
+    """Maximum-likelihood ARMA(p, q) without constant: (phi, theta, sigma2, llf)."""
+    return fit_many([w], p, q, starts)[0]
+
+
+def fit_many(series, p: int, q: int, starts: tuple[float, ...] = STARTS) -> list[tuple]:
+    """``fit_arma`` of each series.
 
     The likelihood can have several peaks, and the highest is often far from
     the likeliest start, so the search runs from every combination of
     ``starts``. It is taken up again until it gains nothing more.
     """
-    w = [float(x) for x in w]
-
-    def unpack(u):
-        phi = constrain(u[:p]) if p else np.zeros(0)
-        theta = -constrain(u[p:]) if q else np.zeros(0)
-        return phi, theta
-
-    def objective(u):
+    if not len(series):
+        return []
+    lengths = np.array([len(w) for w in series])
+    values = np.zeros((lengths.max(), len(series)))
+    for i, w in enumerate(series):
+        values[:len(w), i] = w
+    unpack = lambda u: (constrain(u[..., :p]), -constrain(u[..., p:]))
+
+    def search(numbers, u, **options):
+        def objective(u, rows):
+            own = numbers[rows]
+            llf = log_likelihoods(values[:, own], lengths[own], *unpack(u))
+            return np.where(np.isfinite(llf), -llf, 1e300)
+
+        return nelder_mead(objective, u, **options)
+
+    every = np.arange(len(series))
+    best = np.zeros((len(series), p + q))
+    if p + q:
+        first = np.array(list(product(starts, repeat=p + q)))
+        found, lowest, _ = search(np.repeat(every, len(first)), np.tile(first, (len(series), 1)), xatol=1e-2, fatol=1e-3)
+        highest = lowest.reshape(len(series), -1).argmin(axis=1)
+        best, lowest, _ = search(every, found[every * len(first) + highest])
+        unsettled = every
+        while len(unsettled):
+            best[unsettled], value, converged = search(unsettled, best[unsettled], step=0.1)
+            more = ~converged & (value <= lowest[unsettled] - 1e-9)
+            lowest[unsettled] = value
+            unsettled = unsettled[more]
+    fits = []
+    for w, u in zip(series, best):
         phi, theta = unpack(u)
-        llf, _ = loglike(w, phi, theta)
-        return -llf if math.isfinite(llf) else 1e300
-
-    rough = {"xatol": 1e-2, "fatol": 1e-3}
-    u, _, _ = min((nelder_mead(objective, u, **rough) for u in product(starts, repeat=p + q)), key=lambda found: found[1])
-    u, lowest, _ = nelder_mead(objective, u)
-    while True:
-        u, value, converged = nelder_mead(objective, u, step=0.1)
-        if converged or value > lowest - 1e-9:
-            break
-        lowest = value
-    phi, theta = unpack(u)
-    llf, sigma2 = loglike(w, phi, theta)
-    return phi, theta, sigma2, llf
+        llf, sigma2 = loglike([float(x) for x in w], phi, theta)
+        fits.append((phi, theta, sigma2, llf))
+    return fits
 
 
 #: From this absolute value on, a coefficient counts as lying on its bound.

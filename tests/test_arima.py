@@ -144,3 +144,27 @@ def test_checks_of_parameters_and_residuals(spark):
     below = float(betainc(50.0, 50.0, a.h_ratio / (1 + a.h_ratio)))
     assert a.h_p == pytest.approx(2 * min(below, 1 - below), abs=1e-9)
     assert a.jb_p == pytest.approx(math.exp(-a.jarque_bera / 2)) and a.kurtosis == pytest.approx(3, abs=1)
+
+
+def test_series_fitted_together_get_the_fits_of_each():
+    rng = np.random.default_rng(8)
+    series = [rng.normal(size=n).cumsum() for n in (40, 55, 48)]
+    for p, q in ((0, 0), (1, 1), (2, 1)):
+        phi, theta = arma.constrain(rng.normal(size=(3, p))), -arma.constrain(rng.normal(size=(3, q)))
+        filled = np.stack([np.append(w, np.full(55 - len(w), 9.0)) for w in series], axis=1)
+        together = arma.log_likelihoods(filled, np.array([40, 55, 48]), phi, theta)
+        assert together == pytest.approx([arma.loglike(list(w), f, t)[0] for w, f, t in zip(series, phi, theta)], rel=1e-9)
+        fits = arma.fit_many(series, p, q)
+        assert [f[3] for f in fits] == pytest.approx([arma.fit_arma(w, p, q)[3] for w in series], abs=1e-6)
+
+
+def test_orders_are_tried_for_many_series_at_once(monkeypatch):
+    """Series of one order share the steps of the search, so their number does not multiply them."""
+    steps = []
+    found = arma.log_likelihoods
+    monkeypatch.setattr(arma, "log_likelihoods", lambda *a: steps.append(len(a[1])) or found(*a))
+    w = np.random.default_rng(9).normal(size=60)
+    arma.fit_many([w], 1, 1)
+    alone = len(steps)
+    arma.fit_many([w] * 20, 1, 1)
+    assert len(steps) == 2 * alone
