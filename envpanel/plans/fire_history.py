@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +19,34 @@ from envpanel.sources.lasting_tables import replace_table
 #: Address of a day of detections; a stored answer never holds the caller's own key.
 FEED_ADDRESS = "https://feed.fires.example/api/country/csv/MAP_KEY/{product}/{country}/1/{date}"
 DAY = ["product", "feed_country", "partition_date"]
+#: What a partition of the store holds.
+MONTH = ["product", "feed_country", "month"]
+
 
+def _replace_days(rows: DataFrame, fetched: DataFrame, path: str) -> None:
+    """Replace the stored rows of the fetched days; all others stay as they are.
 
-def _replace_days(rows: DataFrame, path: str) -> None:
-    """Replace the stored days that have rows; all others stay as they are."""
-    (rows.repartition(*DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*DAY).parquet(path))
+    A month of a product and country is one partition, as a folder for each day
+    would hold next to nothing. The other days of a month are written again
+    with it.
+    """
+    spark = rows.sparkSession
+    month = F.trunc("partition_date", "month")
+    rows, fetched = rows.withColumn("month", month), fetched.select(*DAY, month.alias("month")).distinct()
+    try:
+        stored = spark.read.schema(rows.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        first, last = fetched.agg(F.min("month"), F.max("month")).first()
+        stored = stored.where(F.col("month").between(F.lit(first), F.lit(last)) | F.col("month").isNull())
+        same = lambda keys: reduce(and_, (stored[k].eqNullSafe(fetched[k]) for k in keys))
+        rows = rows.unionByName(stored.join(fetched, same(MONTH), "left_semi").join(fetched, same(DAY), "left_anti"))
+    # A fixed number of tasks: months are many and small, and opening their files takes longer than filling them.
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    (rows.repartition(tasks, *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*MONTH).parquet(path))
 
 
 def store_days(files: DataFrame, store: str) -> DataFrame:
@@ -31,12 +57,13 @@ def store_days(files: DataFrame, store: str) -> DataFrame:
     keeps one row without a detection, so that it replaces what was stored.
     """
     spark = files.sparkSession
-    _replace_days(with_partition(files), f"{store}/payloads")
+    fetched = with_partition(files.select("path"))
+    _replace_days(with_partition(files), fetched, f"{store}/payloads")
     lines = write_and_read(parse_detections(files), scratch_path(spark, "history_lines"))
     marks = files.select(F.col("path").alias("source_file"), F.lit(False).alias("is_detection"))
     rows = lines.withColumn("is_detection", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     rows = with_partition(rows.withColumn("path", F.col("source_file")))
-    _replace_days(build_fire_clean(rows, *DAY, "is_detection"), f"{store}/detections")
+    _replace_days(build_fire_clean(rows, *DAY, "is_detection"), fetched, f"{store}/detections")
     power = lines.groupBy(F.col("source_file").alias("path")).agg(F.sum(number(F.col("frp"), "double")).alias("frp_sum"))
     return file_status(files).select("path", F.col("status").alias("header"), "n_rows").join(power, "path", "left")
 
@@ -44,7 +71,7 @@ def store_days(files: DataFrame, store: str) -> DataFrame:
 def publish_history(spark: SparkSession, store: str) -> DataFrame:
     """The stored typed detections, published as ``fire_history``."""
     spark.sql(
-        f"CREATE OR REPLACE VIEW fire_history AS SELECT * EXCEPT (is_detection) FROM parquet.`{store}/detections` WHERE is_detection"
+        f"CREATE OR REPLACE VIEW fire_history AS SELECT * EXCEPT (is_detection, month) FROM parquet.`{store}/detections` WHERE is_detection"
     )
     return spark.table("fire_history")
 

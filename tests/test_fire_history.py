@@ -62,3 +62,13 @@ def test_report_matches_the_answers(spark, small, tmp_path):
     report = backfill(read_table(spark, small, "fire_feed_requests"), read_table(spark, small, "fire_feed_answers"), str(tmp_path)).collect()
     assert {(r.product, r.country_id, r.month): [r.n_days, r.failed_days, r.empty_days, r.n_detections, pytest.approx(r.frp_sum or 0.0)] for r in report} == months
     assert spark.table("fire_history").count() == sum(r.n_detections for r in report) > 0
+
+
+def test_days_of_a_month_share_a_folder(spark, tmp_path):
+    requests = spark.createDataFrame([("P", "LUM", day(n)) for n in range(1, 29)], "product string, country_id string, day date")
+    backfill(requests, answers(spark, {day(n): (200, [str(n)]) for n in range(1, 29)}), str(tmp_path))
+    backfill(requests.where("day = '2021-05-09'"), answers(spark, {day(9): (200, ["90", "91"])}), str(tmp_path))
+    assert stored(spark) == sorted([(day(n), float(n)) for n in range(1, 29) if n != 9] + [(day(9), 90.0), (day(9), 91.0)])
+    for table in ("payloads", "detections"):
+        assert len({file.parent for file in (tmp_path / table).rglob("*.parquet")}) == 1
+    assert spark.read.parquet(str(tmp_path / "payloads")).count() == 28
