@@ -54,3 +54,33 @@ def test_every_copy_of_a_filled_in_template_is_found(spark):
     rows = passages.repeated_passages(documents(spark, [texts[i] for i in order])).collect()
     assert {r.doc_id for r in rows} == set(range(len(texts)))
     assert all(variant[order[r.doc_id]] == variant[order[r.other_id]] for r in rows)
+
+
+def test_documents_tied_by_changed_copies_are_one_class(spark):
+    """Made-up text: the first document shares one passage with each of the others, which share another one too."""
+    rng = random.Random(8)
+    prose = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    first, second, third = prose(70), prose(70), prose(70)
+    other = third[:35] + ["new"] + third[36:]
+    texts = [" ".join(p) for p in (
+        first + prose(30) + second, first + prose(40) + third, second + prose(20) + other, prose(200),
+    )]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(0, 1), (1, 0), (0, 2), (2, 0), (1, 2), (2, 1)}
+    assert len({(r.class_id, r.class_start) for r in rows}) == 3
+
+
+def test_a_copy_that_differs_from_the_first_partner_is_compared_with_others(spark):
+    """Made-up text: each document changes one more word of the one before, so only neighbours in the chain are alike."""
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    passage, texts = prose(50), []
+    for place in (None, 3, 46, 25):
+        if place is not None:
+            passage = passage[:place] + [f"new{place}"] + passage[place + 1 :]
+        texts.append(" ".join(prose(60) + passage + prose(60)))
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    sets = [set(passages.shingles(t, passages.SHINGLE_WORDS).tolist()) for t in texts]
+    linked = {i for i in range(4) for j in range(4) if i != j and len(sets[i] & sets[j]) >= 41}
+    assert {r.doc_id for r in rows} == linked
+    assert len({(r.class_id, r.class_start) for r in rows}) == 1
