@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -60,6 +62,17 @@ def test_pieces_equal_the_library_and_decode_back(spark, texts):
     assert [r.source for r in rows] == [library.decode(r.ids) for r in rows]
 
 
+def test_a_large_batch_is_encoded_in_little_memory():
+    bpe = sentence_pieces.PieceBpe(sentence_pieces.read_model(queries.tokenizer_file("piece_bpe_32k.model")))
+    texts = pa.array([f"{i} " + "some words of a text " * 100 for i in range(2000)])
+    tracemalloc.start()
+    ids = bpe.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.to_pylist()[::499] == bpe.library.encode(texts.to_pylist()[::499])
+    assert peak < 40_000_000
+
+
 def test_a_difference_from_the_library_stops_the_job():
     bpe = sentence_pieces.PieceBpe(sentence_pieces.read_model(queries.tokenizer_file("piece_bpe_32k.model")))
     bpe.merge = lambda part: (5,)
