@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from envpanel.llm import line_dedup, queries
+from envpanel.llm import components, line_dedup, queries
 from tests.llm.rows import DOCS, ODD_TEXTS, documents
 from tests.llm.test_near_duplicates import reachable
 
@@ -41,6 +41,30 @@ def test_an_edit_changes_few_bits_of_a_sketch(spark):
     assert max(bits) <= 4 * line_dedup.EDITS
 
 
+def test_like_lines_share_a_segment_of_the_shorter_one(spark):
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("abcé d", k=rng.randrange(20, 40))) for _ in range(300)]
+    pairs = [(a, edited(rng, a, line_dedup.EDITS)) for a in lines]
+    table = spark.createDataFrame([sorted(p, key=len) for p in pairs], "short string, long string")
+    shared = F.arrays_overlap(line_dedup._segment_keys(F.col("short"), own=True), line_dedup._segment_keys(F.col("long")))
+    assert table.where(~shared).count() == 0
+
+
+def test_buckets_that_are_home_to_no_member_are_left_out(spark):
+    members = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 11), (2, 12), (3, 12), (3, 13), (4, 14)], "key long, node long")
+    homes = members.where("key = 1 AND node = 10 OR key = 2 OR key = 4")
+    compared = []
+
+    def prepare(nodes):
+        compared.extend(sorted(r.node for r in nodes.collect()))
+        alike = lambda pairs: pairs.select("a", "b", F.lit(True).alias("linked"), F.lit(None).cast("double").alias("distance"))
+        return components.Comparison(nodes.select("node", F.array(F.lit(0).cast("long")).alias("sketch")), 1, 0, 0, alike)
+
+    found = components.components_in_buckets(members, prepare, homes).collect()
+    assert compared == [10, 11, 12]
+    assert {(r.node, r.component) for r in found} == {(10, 10), (11, 10), (12, 10)}
+
+
 def expected_texts(texts):
     """Compares every two distinct lines."""
     split = [t.split("\n") if t is not None else [] for t in texts]
